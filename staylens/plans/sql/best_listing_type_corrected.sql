@@ -1,0 +1,17 @@
+, act AS (SELECT * FROM fact_c WHERE has_availability),
+top AS (
+    SELECT listing_neighbourhood FROM act WHERE listing_neighbourhood IS NOT NULL
+    GROUP BY 1 ORDER BY avg((30 - availability_30) * price) DESC NULLS LAST, listing_neighbourhood LIMIT 5
+), stats AS (
+    SELECT listing_neighbourhood, property_type, room_type, accommodates,
+        max(30 - availability_30) AS highest_stay, avg((30 - availability_30) * price) AS revenue
+    FROM act WHERE listing_neighbourhood IN (SELECT listing_neighbourhood FROM top)
+    GROUP BY 1, 2, 3, 4
+), r1 AS (
+    SELECT * FROM stats s WHERE highest_stay = (SELECT max(highest_stay) FROM stats t WHERE t.listing_neighbourhood = s.listing_neighbourhood)
+), r2 AS (
+    SELECT *, CASE WHEN accommodates <> 0 THEN revenue / accommodates END AS revenue_per_person FROM r1
+)
+SELECT listing_neighbourhood, property_type, room_type, accommodates, highest_stay::BIGINT AS highest_stay, revenue, revenue_per_person
+FROM r2 s
+WHERE revenue_per_person = (SELECT max(revenue_per_person) FROM r2 t WHERE t.listing_neighbourhood = s.listing_neighbourhood)
