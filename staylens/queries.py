@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import analyses, marts, staging, star
+from staylens.plans import analyses, history, market, marts, quality, staging, star
 from staylens.sources.tables import Inputs
 
 # Building blocks -------------------------------------------------------------
@@ -245,3 +245,141 @@ def best_worst_age_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def host_home_lga_share(spark: SparkSession, root: str) -> DataFrame:
     return analyses.host_home_lga_share(_stage(spark, root), _geo(spark, root))
+
+
+# Upserts, quality and history ----------------------------------------------------
+
+
+def _merged(spark: SparkSession, root: str, extra: tuple = ()) -> DataFrame:
+    return history.merge_listing_corrections(Inputs(spark, root).listing_rows, extra)
+
+
+def merge_listing_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return _merged(spark, root)
+
+
+def listing_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.listing_quality_report(Inputs(spark, root).listing_rows, _codes(spark, root))
+
+
+def quarantine_listing_rows(spark: SparkSession, root: str) -> DataFrame:
+    quarantined, _clean = quality.quarantine_listing_rows(Inputs(spark, root).listing_rows, _codes(spark, root))
+    return quarantined
+
+
+def listing_month_versions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.listing_month_versions(Inputs(spark, root).listing_rows)
+
+
+def unmatched_listing_districts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unmatched_listing_districts(_stage(spark, root), _codes(spark, root))
+
+
+def suburb_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.suburb_name_conflicts(staging.stage_lga_suburbs(Inputs(spark, root).lga_suburbs))
+
+
+def census_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return quality.census_coverage_gaps(
+        _codes(spark, root),
+        staging.stage_census_population(t.census_population),
+        staging.stage_census_medians(t.census_medians),
+    )
+
+
+def host_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.host_identity_conflicts(_stage(spark, root))
+
+
+def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return history.listing_lifecycle(_merged(spark, root))
+
+
+def listing_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return history.listing_churn_by_month(_merged(spark, root))
+
+
+def active_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return history.active_streaks(_merged(spark, root))
+
+
+def host_monthly_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    return history.host_monthly_portfolio(_merged(spark, root))
+
+
+def superhost_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return history.superhost_transitions(_merged(spark, root))
+
+
+def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.listing_price_changes(_merged(spark, root))
+
+
+def host_tenure_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    since = history.staged_rows_with_load(Inputs(spark, root).listing_rows).select(
+        "listing_id", "month_year", "host_since"
+    )
+    return history.host_tenure_cohorts(_merged(spark, root), since)
+
+
+def occupancy_by_district_month(spark: SparkSession, root: str) -> DataFrame:
+    return market.occupancy_by_district_month(_merged(spark, root))
+
+
+def room_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    return market.room_type_mix(_merged(spark, root))
+
+
+def price_quartiles_by_room_type(spark: SparkSession, root: str) -> DataFrame:
+    return market.price_quartiles_by_room_type(_merged(spark, root))
+
+
+def review_score_trends(spark: SparkSession, root: str) -> DataFrame:
+    scores = (
+        "review_scores_accuracy",
+        "review_scores_cleanliness",
+        "review_scores_checkin",
+        "review_scores_communication",
+        "review_scores_value",
+    )
+    return market.review_score_trends(_merged(spark, root, extra=scores))
+
+
+def revenue_per_capita_by_district(spark: SparkSession, root: str) -> DataFrame:
+    return market.revenue_per_capita_by_district(_merged(spark, root), _codes(spark, root), stage_census_population(spark, root))
+
+
+def revenue_vs_rent_by_district(spark: SparkSession, root: str) -> DataFrame:
+    return market.revenue_vs_rent_by_district(_merged(spark, root), _codes(spark, root), stage_census_medians(spark, root))
+
+
+def district_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return market.district_revenue_share(_merged(spark, root))
+
+
+def top_hosts_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return market.top_hosts_by_revenue(_merged(spark, root))
+
+
+def commercial_host_share(spark: SparkSession, root: str) -> DataFrame:
+    return market.commercial_host_share(_merged(spark, root))
+
+
+def mortgage_coverage_corrected(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.mortgage_coverage_corrected(
+        _merged(spark, root), _stage(spark, root), _codes(spark, root), _medians_dim(spark, root)
+    )
+
+
+def approx_median_price_by_district(spark: SparkSession, root: str) -> DataFrame:
+    return market.approx_median_price_by_district(_merged(spark, root))
+
+
+def approx_distinct_hosts_by_district(spark: SparkSession, root: str) -> DataFrame:
+    staged = history.staged_rows_with_load(Inputs(spark, root).listing_rows)
+    return market.approx_distinct_hosts_by_district(staged)
+
+
+def approx_heavy_hosts(spark: SparkSession, root: str) -> DataFrame:
+    return market.approx_heavy_hosts(Inputs(spark, root).listing_rows)
