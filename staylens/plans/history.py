@@ -93,8 +93,8 @@ def listing_churn_by_month(merged: DataFrame) -> DataFrame:
         "listing_neighbourhood",
         "month_year",
         F.col("_since_prev").isNull().cast("int").alias("new_listings"),
-        (F.col("_since_prev") == 1).cast("int").alias("continuing"),
-        (F.col("_since_prev") > 1).cast("int").alias("returning"),
+        F.coalesce(F.col("_since_prev") == 1, F.lit(False)).cast("int").alias("continuing"),
+        F.coalesce(F.col("_since_prev") > 1, F.lit(False)).cast("int").alias("returning"),
         F.lit(0).alias("gone"),
     )
     next_month = F.add_months(F.col("month_year"), 1)

@@ -87,11 +87,9 @@ fact_c AS (
     FROM stage s LEFT JOIN code_lookup c ON lower(s.listing_neighbourhood) = c.name
 ),
 merged AS (
-    SELECT * FROM (
+    SELECT * EXCLUDE (rn) FROM (
         SELECT
-            listing_id, CAST(strptime(month_year, '%m-%Y') AS DATE) AS month_year, host_id, host_neighbourhood,
-            listing_neighbourhood, property_type, room_type, accommodates, price, has_availability,
-            availability_30, host_is_superhost, review_scores_rating, loaded_at,
+            * EXCLUDE (month_year), CAST(strptime(month_year, '%m-%Y') AS DATE) AS month_year,
             row_number() OVER (PARTITION BY listing_id, month_year ORDER BY loaded_at DESC) AS rn
         FROM stage_full
     ) WHERE rn = 1
