@@ -7,9 +7,14 @@ These functions only wire inputs to the plans; all logic lives in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.plans import analyses, history, market, marts, quality, staging, star
+from staylens.functions.columns import file_month
+from staylens.plans import analyses, history, market, marts, pipeline, quality, staging, star
+from staylens.sources import catalog, files
 from staylens.sources.tables import Inputs
 
 # Building blocks -------------------------------------------------------------
@@ -182,8 +187,6 @@ def latest_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stage_months(spark: SparkSession, root: str) -> DataFrame:
-    from staylens.functions.columns import file_month
-
     return Inputs(spark, root).listing_rows.select(file_month("source_file").alias("month_year"))
 
 
@@ -383,3 +386,58 @@ def approx_distinct_hosts_by_district(spark: SparkSession, root: str) -> DataFra
 
 def approx_heavy_hosts(spark: SparkSession, root: str) -> DataFrame:
     return market.approx_heavy_hosts(Inputs(spark, root).listing_rows)
+
+
+# Files, refresh jobs and exports -------------------------------------------------
+
+
+def landed_file_routing(spark: SparkSession, root: str) -> DataFrame:
+    return files.route_landed_files(Inputs(spark, root).landed_files)
+
+
+def _run_prefix(work_dir: str) -> str:
+    return "staylens_" + os.path.basename(work_dir).rsplit("-", 1)[-1] + "_"
+
+
+def _refresh_reference(spark: SparkSession, root: str, work_dir: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return pipeline.refresh_reference_data(
+        spark,
+        t.lga_codes,
+        t.lga_suburbs,
+        t.census_population,
+        t.census_medians,
+        pipeline.warehouse_root(work_dir),
+        _run_prefix(work_dir),
+    )
+
+
+def refresh_reference_data(spark: SparkSession, root: str) -> DataFrame:
+    return _refresh_reference(spark, root, catalog.new_work_dir(spark, "reference"))
+
+
+def refresh_listings(spark: SparkSession, root: str) -> DataFrame:
+    work_dir = catalog.new_work_dir(spark, "listings")
+    _refresh_reference(spark, root, work_dir).collect()
+    return pipeline.refresh_listings(
+        spark, Inputs(spark, root).listing_rows, pipeline.warehouse_root(work_dir), _run_prefix(work_dir)
+    )
+
+
+def mart_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    mart = marts.dm_listing_neighbourhood(_fact(spark, root))
+    files.write_csv_export(mart, os.path.join(catalog.new_work_dir(spark, "export"), "dm_listing_neighbourhood"))
+    return mart
+
+
+def refresh_fact_months(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the corrected fact as it stood when the latest month began landing, then
+    refreshes the months touched by everything that landed after."""
+    rows = Inputs(spark, root).listing_rows
+    month = file_month("source_file")
+    latest = rows.agg(F.max(month)).scalar()
+    since = rows.where(month == latest).agg(F.min("loaded_at") - F.expr("INTERVAL 1 SECOND")).first()[0]
+    fact_path = os.path.join(catalog.new_work_dir(spark, "fact"), "fact_listing_corrected")
+    old = rows.where(F.col("loaded_at") <= F.lit(since))
+    pipeline.write_fact(star.fact_listing_corrected(staging.stage_listings(old), _codes(spark, root)), fact_path)
+    return pipeline.refresh_fact_months(spark, rows, _codes(spark, root), fact_path, since)
