@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month, strip_prefix
+from staylens.operators.components import connected_components
 from staylens.operators.joins import bounded_broadcast
 from staylens.plans.staging import staged_listing_columns
 from staylens.schemas import HOST_ATTRIBUTES, LISTING_SOURCE_COLUMNS
@@ -195,3 +196,29 @@ def host_identity_conflicts(staged: DataFrame) -> DataFrame:
         .agg(F.count_distinct("host_id").alias("host_ids"), F.count(F.lit(1)).alias("rows"))
         .where(F.col("host_ids") >= 2)
     )
+
+
+def host_entity_clusters(staged: DataFrame) -> DataFrame:
+    """Host ids linked through shared (name, join date, home suburb), grouped into clusters.
+
+    Only fully known tuples link hosts. One row per host id in a cluster of
+    two or more ids: the cluster's smallest host id and its size.
+    """
+    known = staged.where(
+        F.col("host_id").isNotNull() & F.col("host_name").isNotNull() & F.col("host_since").isNotNull()
+        & F.col("host_neighbourhood").isNotNull()
+    )
+    shared = (
+        known.groupBy(*HOST_ATTRIBUTES)
+        .agg(F.count_distinct("host_id").alias("_ids"))
+        .where(F.col("_ids") >= 2)
+        .drop("_ids")
+    )
+    memberships = known.join(shared, HOST_ATTRIBUTES, "left_semi").select(
+        "host_id", F.struct(*HOST_ATTRIBUTES).alias("_tuple")
+    )
+    components = connected_components(memberships, "host_id", "_tuple")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return components.join(sizes, "component").where(F.col("cluster_size") >= 2).select(
+        "host_id", F.col("component").alias("cluster_id"), "cluster_size"
+    )

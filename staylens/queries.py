@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month
-from staylens.plans import analyses, history, market, marts, pipeline, quality, staging, star
+from staylens.plans import analyses, history, market, marts, models, pipeline, quality, staging, star
 from staylens.sources import catalog, files
 from staylens.sources.tables import Inputs
 
@@ -441,3 +441,18 @@ def refresh_fact_months(spark: SparkSession, root: str) -> DataFrame:
     old = rows.where(F.col("loaded_at") <= F.lit(since))
     pipeline.write_fact(star.fact_listing_corrected(staging.stage_listings(old), _codes(spark, root)), fact_path)
     return pipeline.refresh_fact_months(spark, rows, _codes(spark, root), fact_path, since)
+
+
+# Clusters and models ---------------------------------------------------------------
+
+
+def host_entity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return quality.host_entity_clusters(_stage(spark, root))
+
+
+def price_model_by_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return models.price_model_by_attributes(_merged(spark, root))
+
+
+def inactivity_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.inactivity_forecast(_merged(spark, root))
