@@ -21,6 +21,11 @@ def reference_sql(name: str) -> str:
     return _read("common") + "\n" + body
 
 
+def reference_prelude() -> str:
+    """The shared WITH clause, for statements kept elsewhere."""
+    return _read("common")
+
+
 def reference_names() -> list[str]:
     """Names of all statements."""
     folder = resources.files("staylens.plans").joinpath("sql")

@@ -68,6 +68,8 @@ def csv_scan(spark: SparkSession, root: str, folder: str, pattern: str, columns:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", str(multiline).lower())
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
