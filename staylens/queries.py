@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month
-from staylens.plans import analyses, history, market, marts, models, pipeline, quality, staging, star
+from staylens.plans import analyses, audits, history, market, marts, models, pipeline, quality, staging, star
 from staylens.sources import catalog, files
 from staylens.sources.tables import Inputs
 
@@ -456,3 +456,28 @@ def price_model_by_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 def inactivity_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.inactivity_forecast(_merged(spark, root))
+
+
+# Key audits ----------------------------------------------------------------------
+
+
+def _star_tables(spark: SparkSession, root: str) -> dict:
+    stage = _stage(spark, root)
+    return {
+        "dim_census_population": _population_dim(spark, root),
+        "dim_census_medians": _medians_dim(spark, root),
+        "dim_review": star.dim_review(stage),
+        "dim_host": star.dim_host(stage),
+        "dim_property": star.dim_property(stage),
+        "dim_lga_suburb": _geo(spark, root),
+        "fact_listing": _fact(spark, root),
+    }
+
+
+def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_primary_keys(_star_tables(spark, root))
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    tables = _star_tables(spark, root)
+    return audits.audit_foreign_keys(tables.pop("fact_listing"), tables)
