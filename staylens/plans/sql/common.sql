@@ -90,7 +90,8 @@ merged AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT
             * EXCLUDE (month_year), CAST(strptime(month_year, '%m-%Y') AS DATE) AS month_year,
-            row_number() OVER (PARTITION BY listing_id, month_year ORDER BY loaded_at DESC) AS rn
+            -- Ties on loaded_at go to the greatest remaining columns, NULL lowest.
+            row_number() OVER (PARTITION BY listing_id, month_year ORDER BY loaded_at DESC, host_id DESC NULLS LAST, host_neighbourhood DESC NULLS LAST, listing_neighbourhood DESC NULLS LAST, property_type DESC NULLS LAST, room_type DESC NULLS LAST, accommodates DESC NULLS LAST, price DESC NULLS LAST, has_availability DESC NULLS LAST, availability_30 DESC NULLS LAST, host_is_superhost DESC NULLS LAST, review_scores_rating DESC NULLS LAST, review_scores_accuracy DESC NULLS LAST, review_scores_cleanliness DESC NULLS LAST, review_scores_checkin DESC NULLS LAST, review_scores_communication DESC NULLS LAST, review_scores_value DESC NULLS LAST) AS rn
         FROM stage_full
     ) WHERE rn = 1
 )
