@@ -31,3 +31,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def casefold_equals(left: Column, right: Column) -> Column:
     """Case-insensitive equality without trimming; NULL never matches."""
     return F.lower(left) == F.lower(right)
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spreads ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    Large inputs arrive as many files and are left alone (no shuffle); a
+    handful of big files, which a scan cannot split, is rebalanced once
+    before an expanding join or a wide write.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

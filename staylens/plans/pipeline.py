@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month, file_month_label
+from staylens.operators.joins import ensure_parallelism
 from staylens.plans import marts, staging, star
 from staylens.sources.catalog import layer_namespaces, replace_table
 
@@ -82,8 +83,8 @@ def refresh_listings(spark: SparkSession, listing_rows: DataFrame, root: str, pr
         raise RuntimeError(f"{geo_name} is missing; run refresh_reference_data first")
     geo = spark.table(geo_name)
 
-    replace_table(staging.stage_listings(listing_rows), f"{stg}.stage_listings")
-    staged = spark.table(f"{stg}.stage_listings")
+    replace_table(staging.stage_listings(listing_rows), f"{stg}.stage_listings", partition_by=["month_year"])
+    staged = ensure_parallelism(spark.table(f"{stg}.stage_listings"))
     replace_table(star.dim_host(staged), f"{wh}.dim_host")
     replace_table(star.dim_review(staged), f"{wh}.dim_review")
     replace_table(star.dim_property(staged), f"{wh}.dim_property")
