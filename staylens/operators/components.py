@@ -1,12 +1,11 @@
-"""Connected components of a membership relation, by iterative minimum-label propagation.
-
-Nodes (say host ids) are linked when they share a group (say an attribute
-tuple). Every round takes, per group, the smallest label of its nodes and then,
-per node, the smallest label of its groups; labels only decrease, and the
-loop stops when a round changes none. Each round is two aggregations that
-combine map-side, so a group with very many members never lands whole in one
-task, and the labels are checkpointed to the shared checkpoint folder every
-round so lineage stays short and a lost executor costs one round.
+"""Connected components of a graph, with rounds that grow with the logarithm of its longest path.
+
+Every round first links all larger neighbours of a node to its smallest neighbour, then does the
+same for its smaller neighbours. Long chains fold in half each time, until each component is
+a star around its smallest node and a round changes nothing. Both steps are an aggregation that
+combines before the shuffle and a join that Spark can split where one node has very many
+links. The links are checkpointed in the shared checkpoint folder after every round, so a lost
+executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -15,32 +14,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(memberships: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node of its connected component.
+def _linked_to_smallest(links: DataFrame) -> DataFrame:
+    """Per link (node, other): the node's smallest neighbour, itself included, as ``smallest``."""
+    smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
+    return links.join(smallest, "node").withColumn("smallest", F.least("node", "smallest"))
+
+
+def _pairs(links: DataFrame, node: str, other: str) -> DataFrame:
+    return links.select(F.col(node).alias("node"), F.col(other).alias("other")).where(F.col("node") != F.col("other"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
+
+
+def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node in ``links``; the component is its smallest node.
+
+    Links have no direction. Nodes must be orderable; rows with a NULL are ignored, and a node
+    linked only to itself is its own component. Needs a checkpoint folder.
+    """
+    links = links.select(F.col(left).alias("node"), F.col(right).alias("other")).dropna().distinct().checkpoint()
+    nodes = links.select("node").union(links.select("other")).distinct()
+    stars, before = _pairs(links, "node", "other").distinct().checkpoint(), None
+    while (now := _fingerprint(stars)) != before:
+        before = now
+        both = stars.union(stars.select("other", "node")).distinct()
+        larger = _pairs(_linked_to_smallest(both).where(F.col("other") > F.col("node")), "other", "smallest").distinct()
+        smaller = _linked_to_smallest(larger)
+        stars = _pairs(smaller, "other", "smallest").union(_pairs(smaller, "node", "smallest")).distinct().checkpoint()
+    found = stars.groupBy("node").agg(F.min("other").alias("component"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """(node, component) where nodes that share a group are linked, directly or through others.
 
-    ``memberships`` holds (node, group) pairs; nodes must be orderable.
-    Requires a checkpoint folder (``spark.checkpoint.dir``).
+    Each group becomes a star around its smallest node, so its links are as many as its members.
     """
-    links = memberships.select(node, group).distinct().checkpoint()
-    labels = links.select(node).distinct().withColumn("_label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        per_group = links.join(labels, node).groupBy(group).agg(F.min("_label").alias("_glabel"))
-        updated = (
-            links.join(per_group, group)
-            .groupBy(node)
-            .agg(F.min("_glabel").alias("_label"))
-            .checkpoint()
-        )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), node)
-            .where(F.col("n._label") < F.col("o._label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(node, F.col("_label").alias("component"))
+    members = memberships.select(F.col(node).alias("node"), F.col(group).alias("_group")).dropna().distinct().checkpoint()
+    centres = members.groupBy("_group").agg(F.min("node").alias("centre"))
+    found = link_components(members.join(centres, "_group"), "node", "centre")
+    return found.withColumnRenamed("node", node)
