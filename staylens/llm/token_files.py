@@ -19,24 +19,25 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.byte_words import ranges
+from staylens.llm.byte_words import WordHasher, ranges, slices, text_bytes, word_spans
 
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 6
-PAIRS_A_ROUND = 512
-LEAST_COUNT = 128
-_PIECES_KEPT = 1_500_000
+ROUNDS = 4
+PAIRS_A_ROUND = 1024
+LEAST_COUNT = 192
+_TABLE_BITS = 21
+_LONGEST_KEPT = 12
+_SPACE = np.arange(256) == 32
 _SPACE_RUN = re.compile(r"\s ")
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
 FILE_SCHEMA = (
     "shard int, block int, start bigint, doc_ids array<bigint>, n_tokens array<bigint>, first_rule bigint, "
@@ -44,20 +45,12 @@ FILE_SCHEMA = (
 )
 
 
-class Numbers(dict):
-    """Numbers keys from 0 on as they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the pieces.
 
     The tokenizer starts a new piece at every space that follows something other than white
-    space, so a text's ids are those of its pieces, one after another. Most pieces recur.
-    A piece is known by the string after its space, or as a tuple if it must be taken verbatim.
+    space, so a text's ids are those of its pieces, one after another, and most pieces recur. A table
+    of fixed size holds the ids of the pieces met last, by a 64-bit hash.
     """
 
     def __init__(self, path: str):
@@ -66,51 +59,65 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        spaced = [id for token, id in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]
-        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that start with a space
-        self.spaced[spaced] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = Numbers()
-        self.length, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def encode(self, texts: list[str], end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
+        size = self.tokenizer.get_vocab_size()
+        self.spaced = np.zeros(size, bool)  # ids that start with a space
+        self.spaced[[id for token, id in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        self.hasher = WordHasher(31)
+        self.keys, self.lengths = np.zeros(1 << _TABLE_BITS, np.uint64), np.zeros(1 << _TABLE_BITS, np.uint8)
+        self.ids = np.zeros((1 << _TABLE_BITS, _LONGEST_KEPT), np.uint16 if size <= 1 << 16 else np.uint32)
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each followed by ``end_id``; number of ids of each text)."""
-        if len(self.known) > _PIECES_KEPT:
-            self.forget()
-        before, numbers, counts = len(self.known), [], []
-        for text in texts:
-            if _SPACE_RUN.search(text):
-                pieces = [(piece,) for piece in _BEFORE_SPACE.split(text)]
-            else:
-                pieces = text.split(" ")
-                pieces[0] = (pieces[0],)
-            numbers.append(np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces)))
-            counts.append(len(pieces))
-        self._learn(list(islice(self.known, before, None)))
-        pieces = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
-        length = self.length[pieces]
-        start = np.cumsum(self.length) - self.length
-        past = np.concatenate([[0], np.cumsum(length)])[np.cumsum(counts, dtype=np.int64)]
-        ids = np.insert(self.ids[ranges(start[pieces], length)], past, end_id)
-        return ids, np.diff(past, prepend=0) + 1
-
-    def _learn(self, pieces: list[str | tuple[str]]) -> None:
-        """Encodes new pieces: verbatim ones singly, the others as one text cut at its spaces."""
-        encode = self.tokenizer.encode_batch_fast
-        single = np.fromiter((type(p) is tuple or not p or p[-1].isspace() for p in pieces), bool, len(pieces))
+        strings = [text or "" for text in texts.to_pylist()]
+        # Texts with white space before a space, or with a space at an end, are encoded as a whole.
+        whole = np.array([x[:1] == " " or x[-1:] == " " or _SPACE_RUN.search(x) is not None for x in strings], bool)
+        data, offsets = text_bytes(pc.if_else(pa.array(whole), "", texts))
+        start, end, first = word_spans(data, offsets, _SPACE)
+        keys = self.hasher.words(data, start, end)
+        openings = first[:-1][np.diff(first) > 0]
+        keys[openings] = ~keys[openings]  # a text's first piece has no space before it
+        keys, example, piece = np.unique(keys, return_index=True, return_inverse=True)
+        slots = (keys >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
+        known = self.keys[slots] == keys
+        length = np.where(known, self.lengths[slots], 0).astype(np.int64)
+        new = np.flatnonzero(~known)
+        content = data.tobytes()
+        pieces = [content[a:b].decode() for a, b in zip(start[example[new]].tolist(), end[example[new]].tolist(), strict=True)]
+        ids, length[new] = self._learn(pieces, np.isin(example[new], openings))
+        known_ids = self.ids[slots[known]]
+        pool = np.concatenate([known_ids[np.arange(_LONGEST_KEPT) < length[known, None]].astype(np.uint32), ids])
+        order = np.concatenate([np.flatnonzero(known), new])
+        at = np.empty(len(keys), np.int64)
+        at[order] = np.cumsum(length[order]) - length[order]
+        short = new[length[new] <= _LONGEST_KEPT]
+        self.keys[slots[short]], self.lengths[slots[short]] = keys[short], length[short]
+        column = np.arange(_LONGEST_KEPT)
+        self.ids[slots[short]] = pool[np.minimum(at[short, None] + column, max(0, len(pool) - 1))] if len(short) else 0
+        past = np.concatenate([[0], np.cumsum(length[piece])])[first[1:]]
+        counts = np.diff(past, prepend=0)
+        ids = pool[ranges(at[piece], length[piece])]
+        if whole.any():
+            irregular, counts[whole] = self._ids([text for text, x in zip(strings, whole, strict=True) if x])
+            merged, own = np.empty(len(ids) + len(irregular), np.uint32), np.repeat(whole, counts)
+            merged[own], merged[~own] = irregular, ids
+            ids = merged
+        return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+
+    def _learn(self, pieces: list[str], opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, lengths) of new pieces: most are encoded as one text, which is cut at its spaces."""
+        single = opening | np.fromiter((p[-1].isspace() for p in pieces), bool, len(pieces))
         length = np.zeros(len(pieces), np.int64)
-        alone = encode([p[0] if type(p) is tuple else f" {p}" for p, x in zip(pieces, single, strict=True) if x], add_special_tokens=False)
-        length[single] = [len(x.ids) for x in alone]
-        joined = "".join(f" {p}" for p, x in zip(pieces, single, strict=True) if not x)
-        joined = np.array(encode([joined], add_special_tokens=False)[0].ids, np.uint32)
+        texts = [p if x else f" {p}" for p, x in zip(pieces, opening, strict=True)]
+        alone, length[single] = self._ids([t for t, x in zip(texts, single, strict=True) if x])
+        joined, _ = self._ids(["".join(t for t, x in zip(texts, single, strict=True) if not x)])
         length[~single] = np.diff(np.flatnonzero(self.spaced[joined]), append=len(joined))
-        ids = np.zeros(int(length.sum()), np.uint32)
-        from_joined = np.repeat(~single, length)
-        ids[from_joined] = joined
-        ids[~from_joined] = np.array([i for x in alone for i in x.ids], np.uint32)
-        self.length, self.ids = np.concatenate([self.length, length]), np.concatenate([self.ids, ids])
+        ids, own = np.zeros(int(length.sum()), np.uint32), np.repeat(single, length)
+        ids[own], ids[~own] = alone, joined
+        return ids, length
 
 
 @lru_cache(maxsize=1)
@@ -207,16 +214,14 @@ def _encode_partition(path: str, end_id: int, block_tokens: int):
             row = [shard, block, start, doc_ids, counts, first_rule, *(part.tobytes() for part in parts)]
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True))], schema)
 
-        for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                ids, lengths = encoder.encode([text or "" for text in part.column("text").to_pylist()], end_id)
-                held.append(ids)
-                doc_ids += part.column("doc_id").to_pylist()
-                counts += lengths.tolist()
-                if sum(map(len, held)) >= block_tokens:
-                    yield packed()
-                    block, start, held, doc_ids, counts = block + 1, start + sum(counts), [], [], []
+        for part in slices(batches, "text", 2 << 20):
+            ids, lengths = encoder.encode(part.column("text"), end_id)
+            held.append(ids)
+            doc_ids += part.column("doc_id").to_pylist()
+            counts += lengths.tolist()
+            if sum(counts) >= block_tokens:
+                yield packed()
+                block, start, held, doc_ids, counts = block + 1, start + sum(counts), [], [], []
         if held:
             yield packed()
 
