@@ -135,7 +135,7 @@ def drop_common_lines(
     spark = documents.sparkSession
     runs = LineRuns(spark, path or new_work_dir(spark, "lines"), limit, least_length)
     low, high = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
-    if low is None or high - low < batches:
+    if batches < 2 or low is None or high - low < batches:
         runs.add(documents)
     else:
         edges = [low + (high - low) * i // batches for i in range(1, batches)]
