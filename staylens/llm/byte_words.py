@@ -17,7 +17,7 @@ WHITESPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
-_HASH_SPAN = 1 << 20
+_HASH_SPAN = 1 << 18
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +33,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts batches into runs of rows with about ``limit`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:

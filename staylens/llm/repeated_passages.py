@@ -24,7 +24,7 @@ from staylens.sources.catalog import new_work_dir
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 5
-_HELD = 2_000_000
+_HELD = 1_000_000
 
 
 def _stretches(batch: pa.RecordBatch, hasher: WordHasher, window: int) -> tuple[np.ndarray, ...]:
@@ -91,11 +91,12 @@ def _candidates(window: int):
         end = start[later[np.append(run[1:], len(later)) - 1]] if len(later) else start[:0]
         head = later[run]
         rows = np.concatenate([first, head])
-        known = np.arange(len(rows)) >= len(first)
-        key_a = np.where(known, mix(key_a[rows] + doc_id[rows].view(np.uint64)), key_a[rows])
-        past = np.concatenate([start[first], end]) + 1
-        columns = [key_a.view(np.int64), key_b[rows], doc_id[rows], start[rows], past, known]
-        return pa.record_batch(dict(zip(("key_a", "key_b", "first", "start", "past", "known"), columns, strict=True)))
+        known = np.concatenate([np.zeros(len(first), np.int32), end - start[head] + 1])  # length of a repeat
+        key_a = np.where(known > 0, mix(key_a[rows] + doc_id[rows].view(np.uint64)), key_a[rows])
+        columns = [key_a.view(np.int64), key_b[rows], doc_id[rows], start[rows], known.astype(np.int32)]
+        order = np.lexsort((start[rows], doc_id[rows]))  # neighbours compress well in the shuffle
+        names = ("key_a", "key_b", "first", "start", "known")
+        return pa.record_batch({name: column[order] for name, column in zip(names, columns, strict=True)})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, check, held = WordHasher(23), WordHasher(29), []
@@ -106,7 +107,7 @@ def _candidates(window: int):
             seeds = np.array(seeds.flatten(), np.int64).view(np.uint64)
             seeded = np.flatnonzero(np.isin(anchor ^ mix(text.astype(np.uint64)), seeds ^ owner))
             key_a, key_b = hasher.runs(words, window)[at[seeded]], check.runs(words, window)[at[seeded]]
-            doc_id = np.array(batch.column("doc_id"), np.int64)[text[seeded]]
+            doc_id = np.array(batch.column("place"), np.int64)[text[seeded]]
             held.append((key_a, (key_b >> np.uint64(33)).astype(np.int32), doc_id, start[seeded].astype(np.int32)))
             if sum(len(x[0]) for x in held) > _HELD:
                 yield settle(held)
@@ -130,8 +131,9 @@ def _without(window: int, kept: list[str]):
                 elif repeats:
                     change = np.zeros(len(words) + 1, np.int64)
                     for repeat in repeats:
-                        change[repeat["start"]] += 1
-                        change[repeat["past"] + window - 1] -= 1
+                        start, count = repeat >> 32, repeat & 0xFFFFFFFF
+                        change[start] += 1
+                        change[start + count + window - 1] -= 1
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 removed.append(totals[-1] - len(words))
                 texts.append(b" ".join(words).decode())
@@ -147,15 +149,17 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, pat
     """Removes every word inside a run of ``window`` words that also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or before in the same one, judged on the
-    texts as given. Returns doc_id, kept (the other words with one space between them), n_words and
+    texts as given; a NULL doc_id comes last. Returns doc_id, kept (the other words with one space between them), n_words and
     n_removed. Words are separated by ASCII white space; a NULL text has none. Rows that agree in
     doc_id and text are the same document and don't repeat each other; an empty table gives none.
     ``path`` is a shared folder for the anchors, new by default.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
+    # Both joins below shuffle the same columns by the same keys, so texts are shuffled once.
+    last = F.lit((1 << 63) - 1)
     documents = documents.select(
-        "doc_id", text.alias("text"), F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b")
+        F.coalesce(F.col("doc_id").cast("bigint"), last).alias("place"), text.alias("text"), F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b")
     )
     path = os.path.join(path or new_work_dir(spark, "passages"), "anchors")
     documents.select("text", "text_a").mapInArrow(_anchors(window), "text_a bigint, anchor bigint, again boolean").write.parquet(path)
@@ -167,20 +171,22 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, pat
         .select("anchor")
     )
     seeds = anchors.join(seeds, "anchor").groupBy("text_a").agg(F.collect_set("anchor").alias("seeds"))
-    texts = documents.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first"))
+    texts = documents.groupBy("text_a", "text_b").agg(F.min("place").alias("first"))
     key = ["text_a", "text_b"]
-    originals = documents.join(texts.join(seeds, "text_a"), key).where(F.col("doc_id") == F.col("first"))
-    found = originals.select("doc_id", "text", "seeds").mapInArrow(
-        _candidates(window), "key_a bigint, key_b int, first bigint, start int, past int, known boolean"
+    originals = documents.join(texts.join(seeds, "text_a"), key).where(F.col("place") <= F.col("first"))
+    found = originals.select("place", "text", "seeds").mapInArrow(
+        _candidates(window), "key_a bigint, key_b int, first bigint, start int, known int"
     )
     earliest = F.min(F.struct("first", "start")).over(Window.partitionBy("key_a", "key_b"))
+    # First stretch and number of stretches in one number, as there may be a row for each stretch.
+    span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.greatest("known", F.lit(1))
     repeats = (
         found.withColumn("earliest", earliest)
-        .where(F.col("known") | (F.struct("first", "start") != F.col("earliest")))
+        .where((F.col("known") > 0) | (F.struct("first", "start") != F.col("earliest")))
         .groupBy("first")
-        .agg(F.collect_list(F.struct("start", "past")).alias("repeats"))
+        .agg(F.collect_list(span).alias("repeats"))
     )
     judged = documents.join(texts.join(repeats, "first", "left"), key, "left").select(
-        "doc_id", "text", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)).alias("copied"), "repeats"
+        F.nullif("place", last).alias("doc_id"), "text", (F.col("place") > F.col("first")).alias("copied"), "repeats"
     )
     return judged.mapInArrow(_without(window, ["doc_id"]), "doc_id bigint, kept string, n_words bigint, n_removed bigint")

@@ -34,7 +34,7 @@ BLOCK_TOKENS = 1 << 20
 ROUNDS = 4
 PAIRS_A_ROUND = 1024
 LEAST_COUNT = 192
-_TABLE_BITS = 21
+_TABLE_BITS = 20
 _LONGEST_KEPT = 12
 _SPACE = np.arange(256) == 32
 _SPACE_RUN = re.compile(r"\s ")
