@@ -1,46 +1,11 @@
-"""Join helpers.
-
-A broadcast copies one side to every executor, so it is only safe for a side
-whose size is known to be small. ``bounded_broadcast`` proves the bound at run
-time with a capped count and otherwise leaves the join to Spark's shuffle
-strategies (and AQE, which may still broadcast from runtime statistics).
-"""
+"""Join conditions that several plans share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reference tables (districts, suburbs, census rows, property combinations)
-# have thousands of rows; this cap is far above them and far below what an
-# executor can hold.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def casefold_equals(left: Column, right: Column) -> Column:
     """Case-insensitive equality without trimming; NULL never matches."""
     return F.lower(left) == F.lower(right)
-
-
-def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Spreads ``df`` over the cluster when its scan yields fewer partitions than cores.
-
-    Large inputs arrive as many files and are left alone (no shuffle); a
-    handful of big files, which a scan cannot split, is rebalanced once
-    before an expanding join or a wide write.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

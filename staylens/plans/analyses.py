@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import estimated_revenue, stays
-from staylens.operators.joins import bounded_broadcast
 from staylens.plans.marts import weighted_avg
 from staylens.plans.star import COPIES, copies, expand_copies
 from staylens.schemas import AGE_BANDS, PROPERTY_ATTRIBUTES
@@ -105,7 +104,7 @@ def best_listing_type(fact: DataFrame, prop: DataFrame, k: int = 5) -> DataFrame
     As originally published, the column named ``revenue`` holds the guest
     count; see ``best_listing_type_corrected`` for the intended output.
     """
-    rows = _in_top_districts(fact, k).join(bounded_broadcast(prop), "property_hash_key", "inner")
+    rows = _in_top_districts(fact, k).join(prop, "property_hash_key", "inner")
     stats = _combination_stats(rows).withColumn(
         "revenue_per_person", F.try_divide(F.col("revenue"), F.col("accommodates"))
     )
@@ -125,7 +124,7 @@ def best_listing_type_corrected(fact: DataFrame, prop: DataFrame, k: int = 5) ->
     """Top-k districts by revenue per active listing-month; there, the combinations with the
     greatest highest stay and then the greatest revenue per guest (ties kept, NULL never greatest)."""
     active = fact.where(F.col("has_availability"))
-    rows = _in_top_districts(active, k).join(bounded_broadcast(prop), "property_hash_key", "inner")
+    rows = _in_top_districts(active, k).join(prop, "property_hash_key", "inner")
     stats = _combination_stats(rows).withColumn(
         "revenue_per_person", F.try_divide(F.col("revenue"), F.col("accommodates"))
     )
@@ -142,7 +141,7 @@ def best_listing_type_corrected(fact: DataFrame, prop: DataFrame, k: int = 5) ->
 
 def listing_type_stay_ranking(fact: DataFrame, prop: DataFrame, k: int = 5) -> DataFrame:
     """Every combination of the top-k districts with its highest stay and rank (NULL ranks first)."""
-    rows = _in_top_districts(fact, k).join(bounded_broadcast(prop), "property_hash_key", "inner")
+    rows = _in_top_districts(fact, k).join(prop, "property_hash_key", "inner")
     stats = _combination_stats(rows)
     w = Window.partitionBy("listing_neighbourhood").orderBy(F.col("highest_stay").desc_nulls_first())
     return stats.select(
@@ -156,7 +155,7 @@ def listing_type_stay_ranking(fact: DataFrame, prop: DataFrame, k: int = 5) -> D
 def top_neighbourhood_listings(fact: DataFrame, prop: DataFrame, k: int = 5) -> DataFrame:
     """All fact rows of the top-k districts with their property attributes."""
     rows = expand_copies(_in_top_districts(fact, k))
-    return rows.join(bounded_broadcast(prop), "property_hash_key", "inner").select(
+    return rows.join(prop, "property_hash_key", "inner").select(
         *[c for c in fact.columns if c != COPIES], *PROPERTY_ATTRIBUTES
     )
 
@@ -288,10 +287,10 @@ def single_listing_host_locations(
     )
     census = medians_dim.select(F.col("lga_code").alias("_census_code"))
     matched = rows.join(
-        bounded_broadcast(suburbs), F.lower(rows["listing_neighbourhood"]) == F.col("_suburb"), "left"
+        suburbs, F.lower(rows["listing_neighbourhood"]) == F.col("_suburb"), "left"
     )
     with_census = matched.join(
-        bounded_broadcast(census), _census_code(F.col("_code")) == F.col("_census_code"), "left"
+        census, _census_code(F.col("_code")) == F.col("_census_code"), "left"
     )
     return with_census.select("host_id", "listing_neighbourhood")
 
@@ -318,8 +317,8 @@ def mortgage_coverage(
         F.col("lga_code").alias("_census_code"), "median_mortgage_repay_monthly"
     )
     matched = revenue.join(
-        bounded_broadcast(names), F.lower(revenue["listing_neighbourhood"]) == F.col("_name"), "left"
-    ).join(bounded_broadcast(mortgage), _census_code(F.col("_code")) == F.col("_census_code"), "left")
+        names, F.lower(revenue["listing_neighbourhood"]) == F.col("_name"), "left"
+    ).join(mortgage, _census_code(F.col("_code")) == F.col("_census_code"), "left")
     per_group = matched.groupBy("host_id", "listing_neighbourhood", "revenue").agg(
         F.avg("median_mortgage_repay_monthly").alias("_mortgage"),
     )
@@ -357,8 +356,8 @@ def mortgage_coverage_corrected(
         F.col("lga_code").alias("_census_code"), "median_mortgage_repay_monthly"
     )
     matched = revenue.join(
-        bounded_broadcast(lookup), F.lower(revenue["listing_neighbourhood"]) == F.col("_name"), "left"
-    ).join(bounded_broadcast(mortgage), _census_code(F.col("_code")) == F.col("_census_code"), "left")
+        lookup, F.lower(revenue["listing_neighbourhood"]) == F.col("_name"), "left"
+    ).join(mortgage, _census_code(F.col("_code")) == F.col("_census_code"), "left")
     annual = (F.col("median_mortgage_repay_monthly") * 12).cast("bigint")
     return matched.select(
         "host_id",
@@ -434,7 +433,7 @@ def host_home_lga_share(stage: DataFrame, geo: DataFrame) -> DataFrame:
         rows.where(F.col("host_neighbourhood").isNotNull())
         .select("host_id", F.lower("host_neighbourhood").alias("_suburb"))
         .distinct()
-        .join(bounded_broadcast(suburbs), "_suburb", "inner")
+        .join(suburbs, "_suburb", "inner")
         .select("host_id", "_district")
         .distinct()
     )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import estimated_revenue, stays
-from staylens.operators.joins import bounded_broadcast
 from staylens.plans.analyses import trailing_year
 
 DISTRICT_MONTH = ["listing_neighbourhood", "month_year"]
@@ -85,7 +84,7 @@ def _matched_trailing_year(merged: DataFrame, codes: DataFrame, active_only: boo
     if active_only:
         rows = rows.where(F.col("has_availability"))
     return rows.join(
-        bounded_broadcast(_district_codes(codes)),
+        _district_codes(codes),
         F.lower(rows["listing_neighbourhood"]) == F.col("_name"),
         "inner",
     )
@@ -99,7 +98,7 @@ def revenue_per_capita_by_district(
     g = rows.groupBy("lga_code", "lga_name").agg(F.sum(estimated_revenue()).alias("revenue"))
     persons = population.select(F.col("lga_code").alias("_census_code"), F.col("tot_p_p").alias("persons"))
     joined = g.join(
-        bounded_broadcast(persons), F.concat(F.lit("LGA"), F.col("lga_code")) == F.col("_census_code"), "left"
+        persons, F.concat(F.lit("LGA"), F.col("lga_code")) == F.col("_census_code"), "left"
     )
     return joined.select(
         "lga_code",
@@ -121,7 +120,7 @@ def revenue_vs_rent_by_district(merged: DataFrame, codes: DataFrame, medians: Da
         (F.col("median_rent_weekly") * 52 / 12).alias("monthly_rent"),
     )
     joined = g.join(
-        bounded_broadcast(rent), F.concat(F.lit("LGA"), F.col("lga_code")) == F.col("_census_code"), "left"
+        rent, F.concat(F.lit("LGA"), F.col("lga_code")) == F.col("_census_code"), "left"
     )
     return joined.select(
         "lga_code",

@@ -17,7 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import bounded_broadcast
 
 # Attribute levels of the price model, finest first; the last level is the
 # overall median.
@@ -58,7 +57,7 @@ def price_model_by_attributes(merged: DataFrame, min_rows: int = 5, accuracy: in
             F.percentile_approx("_log_price", 0.5, accuracy).alias(f"_m{i}"),
         )
         if level:
-            out = out.join(bounded_broadcast(table), level, "left")
+            out = out.join(table, level, "left")
         else:
             out = out.withColumn(f"_m{i}", table.select(f"_m{i}").scalar()).withColumn(f"_n{i}", F.lit(min_rows))
         estimate = F.coalesce(estimate, F.when(F.col(f"_n{i}") >= min_rows, F.col(f"_m{i}")))

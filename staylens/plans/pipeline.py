@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month, file_month_label
-from staylens.operators.joins import ensure_parallelism
 from staylens.plans import marts, staging, star
+from staylens.schemas import PROPERTY_ATTRIBUTES
 from staylens.sources.catalog import layer_namespaces, replace_table
 
+MARTS = ("dm_listing_neighbourhood", "dm_property_type", "dm_host_neighbourhood")
+
 
 def _counts(spark: SparkSession, tables: dict) -> DataFrame:
     parts = [
@@ -69,11 +71,11 @@ def refresh_listings(spark: SparkSession, listing_rows: DataFrame, root: str, pr
     """Rebuilds staged listings, the host, review and property dimensions, the fact and the marts.
 
     Staged listings are written once and every later table reads them back.
-    The fact is stored partitioned by month. The marts are registered as
-    views named dm_listing_neighbourhood, dm_property_type (one row per
-    combination and month) and dm_host_neighbourhood; they compute the
-    suburb-repeated fact's measures from the staged rows and the geography
-    with copy counts, which gives the same rows without reading the repeats.
+    The fact is stored partitioned by month. The marts are stored as tables
+    named dm_listing_neighbourhood, dm_property_type (one row per combination
+    and month) and dm_host_neighbourhood; they compute the suburb-repeated
+    fact's measures from the staged rows and the geography with copy counts,
+    which gives the same rows without reading the repeats.
     Fails at once if the geography dimension has not been published.
     """
     ns = layer_namespaces(spark, root, prefix)
@@ -84,23 +86,23 @@ def refresh_listings(spark: SparkSession, listing_rows: DataFrame, root: str, pr
     geo = spark.table(geo_name)
 
     replace_table(staging.stage_listings(listing_rows), f"{stg}.stage_listings", partition_by=["month_year"])
-    staged = ensure_parallelism(spark.table(f"{stg}.stage_listings"))
+    staged = spark.table(f"{stg}.stage_listings")
     replace_table(star.dim_host(staged), f"{wh}.dim_host")
     replace_table(star.dim_review(staged), f"{wh}.dim_review")
     replace_table(star.dim_property(staged), f"{wh}.dim_property")
     replace_table(star.fact_listing(staged, geo), f"{wh}.fact_listing", partition_by=["month_year"])
 
     weighted = star.fact_listing_weighted(staged, geo, extra=("host_neighbourhood",))
-    prop = spark.table(f"{wh}.dim_property")
-    marts.dm_listing_neighbourhood(weighted).createOrReplaceTempView("dm_listing_neighbourhood")
-    marts.dm_host_neighbourhood(weighted, spark.table(f"{wh}.dim_host"), geo).createOrReplaceTempView(
-        "dm_host_neighbourhood"
-    )
     codes_name = f"{stg}.lga_codes"
     codes = spark.table(codes_name) if spark.catalog.tableExists(codes_name) else geo.select("lga_code", "lga_name")
-    marts.dm_property_type_corrected(star.fact_listing_corrected(staged, codes), prop).createOrReplaceTempView(
-        "dm_property_type"
-    )
+    corrected = star.fact_listing_corrected(staged, codes, extra=tuple(PROPERTY_ATTRIBUTES))
+    published = {
+        "dm_listing_neighbourhood": marts.dm_listing_neighbourhood(weighted),
+        "dm_host_neighbourhood": marts.dm_host_neighbourhood(weighted, spark.table(f"{wh}.dim_host"), geo),
+        "dm_property_type": marts.dm_property_type_corrected(corrected),
+    }
+    for name, mart in published.items():
+        replace_table(mart, f"{ns['datamart']}.{name}")
     tables = {
         "stage_listings": f"{stg}.stage_listings",
         "dim_host": f"{wh}.dim_host",
@@ -111,6 +113,13 @@ def refresh_listings(spark: SparkSession, listing_rows: DataFrame, root: str, pr
     return _counts(spark, tables)
 
 
+def read_mart(spark: SparkSession, root: str, name: str = MARTS[0]) -> DataFrame:
+    """A mart as the latest refresh under ``root`` published it, in any later session."""
+    if name not in MARTS:
+        raise ValueError(f"{name} is not a published mart; choose one of {', '.join(MARTS)}")
+    return spark.read.parquet(f"{root}/datamart/{name}")
+
+
 def new_fact_months(listing_rows: DataFrame, since) -> list:
     """The file months (first days) that have rows landed after ``since``; a short list."""
     months = (

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month, strip_prefix
 from staylens.operators.components import connected_components
-from staylens.operators.joins import bounded_broadcast
 from staylens.plans.staging import staged_listing_columns
 from staylens.schemas import HOST_ATTRIBUTES, LISTING_SOURCE_COLUMNS
 
@@ -33,7 +32,7 @@ def _known_names(codes: DataFrame) -> DataFrame:
 def _row_rule_flags(staged: DataFrame, codes: DataFrame) -> DataFrame:
     """Staged rows with one boolean column per row rule."""
     with_known = staged.join(
-        bounded_broadcast(_known_names(codes)),
+        _known_names(codes),
         F.lower(staged["listing_neighbourhood"]) == F.col("_known"),
         "left",
     )
@@ -145,7 +144,7 @@ def unmatched_listing_districts(staged: DataFrame, codes: DataFrame) -> DataFram
     """District names on listing rows that the code list does not know, with their volume."""
     rows = staged.where(F.col("listing_neighbourhood").isNotNull())
     unknown = rows.join(
-        bounded_broadcast(_known_names(codes)),
+        _known_names(codes),
         F.lower(rows["listing_neighbourhood"]) == F.col("_known"),
         "left_anti",
     )

@@ -51,7 +51,7 @@ def staged_listing_columns(rows: DataFrame) -> list:
         if types.get(name) == "string":
             c = null_token(c)
             if t == "bigint":
-                return c.cast("bigint").alias(name)
+                return cast_integer(c).alias(name)
         return c.cast(t).alias(name)
 
     return [

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import month_label_to_date, strip_prefix, surrogate_key
-from staylens.operators.joins import bounded_broadcast
 from staylens.schemas import HOST_ATTRIBUTES, PROPERTY_ATTRIBUTES, REVIEW_ATTRIBUTES
 
 
@@ -100,7 +99,7 @@ def fact_listing(stage: DataFrame, geo: DataFrame, extra: tuple = ()) -> DataFra
         F.col("lga_code").alias("_geo_code"), F.lower("lga_name").alias("_geo_name")
     )
     joined = stage.join(
-        bounded_broadcast(names),
+        names,
         F.lower(stage["listing_neighbourhood"]) == F.col("_geo_name"),
         "left",
     )
@@ -125,7 +124,7 @@ def fact_listing_weighted(stage: DataFrame, geo: DataFrame, extra: tuple = ()) -
         .agg(F.count(F.lit(1)).alias(COPIES))
     )
     joined = stage.join(
-        bounded_broadcast(weights),
+        weights,
         F.lower(stage["listing_neighbourhood"]) == F.col("_geo_name"),
         "left",
     )
@@ -161,7 +160,7 @@ def fact_listing_corrected(stage: DataFrame, codes: DataFrame, extra: tuple = ()
     """The listing fact with one row per staged row: the district code is looked up once."""
     lookup = district_codes(codes).groupBy("_geo_name").agg(F.min("_geo_code").alias("_geo_code"))
     joined = stage.join(
-        bounded_broadcast(lookup),
+        lookup,
         F.lower(stage["listing_neighbourhood"]) == F.col("_geo_name"),
         "left",
     )

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month
 from staylens.plans import analyses, audits, history, market, marts, models, pipeline, quality, staging, star
+from staylens.schemas import PROPERTY_ATTRIBUTES
 from staylens.sources import catalog, files
 from staylens.sources.tables import Inputs
 
+PROPERTY_COLUMNS = tuple(PROPERTY_ATTRIBUTES)
+REFRESH_PREFIX = "staylens_"
+
 # Building blocks -------------------------------------------------------------
 
 
@@ -142,27 +146,23 @@ def dm_listing_neighbourhood_corrected(spark: SparkSession, root: str) -> DataFr
 
 
 def property_activity(spark: SparkSession, root: str) -> DataFrame:
-    return marts.property_activity(_fact(spark, root), _prop(spark, root))
+    return marts.property_activity(_fact(spark, root, extra=PROPERTY_COLUMNS))
 
 
 def property_prices(spark: SparkSession, root: str) -> DataFrame:
-    return marts.property_prices(_fact(spark, root), _prop(spark, root))
+    return marts.property_prices(_fact(spark, root, extra=PROPERTY_COLUMNS))
 
 
 def property_active_change(spark: SparkSession, root: str) -> DataFrame:
-    return marts.property_active_change(_fact(spark, root), _prop(spark, root))
+    return marts.property_active_change(_fact(spark, root, extra=PROPERTY_COLUMNS))
 
 
 def property_inactive_change(spark: SparkSession, root: str) -> DataFrame:
-    return marts.property_inactive_change(_fact(spark, root), _prop(spark, root))
-
-
-def dm_property_type(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dm_property_type(_fact(spark, root), _prop(spark, root))
+    return marts.property_inactive_change(_fact(spark, root, extra=PROPERTY_COLUMNS))
 
 
 def dm_property_type_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dm_property_type_corrected(_fact_corrected(spark, root), _prop(spark, root))
+    return marts.dm_property_type_corrected(_fact_corrected(spark, root, extra=PROPERTY_COLUMNS))
 
 
 # Host mart -----------------------------------------------------------------------
@@ -395,33 +395,28 @@ def landed_file_routing(spark: SparkSession, root: str) -> DataFrame:
     return files.route_landed_files(Inputs(spark, root).landed_files)
 
 
-def _run_prefix(work_dir: str) -> str:
-    return "staylens_" + os.path.basename(work_dir).rsplit("-", 1)[-1] + "_"
+def _refresh_root(spark: SparkSession) -> str:
+    """The folder that every refresh publishes to, so that it replaces what the last one left."""
+    return pipeline.warehouse_root(os.path.join(catalog.shared_dir(spark), "staylens"))
 
 
-def _refresh_reference(spark: SparkSession, root: str, work_dir: str) -> DataFrame:
+def refresh_reference_data(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return pipeline.refresh_reference_data(
-        spark,
-        t.lga_codes,
-        t.lga_suburbs,
-        t.census_population,
-        t.census_medians,
-        pipeline.warehouse_root(work_dir),
-        _run_prefix(work_dir),
+        spark, t.lga_codes, t.lga_suburbs, t.census_population, t.census_medians, _refresh_root(spark), REFRESH_PREFIX
     )
 
 
-def refresh_reference_data(spark: SparkSession, root: str) -> DataFrame:
-    return _refresh_reference(spark, root, catalog.new_work_dir(spark, "reference"))
+def refresh_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Refreshes the reference data first, as the listings' geography comes from it."""
+    refresh_reference_data(spark, root).collect()
+    return pipeline.refresh_listings(spark, Inputs(spark, root).listing_rows, _refresh_root(spark), REFRESH_PREFIX)
 
 
-def refresh_listings(spark: SparkSession, root: str) -> DataFrame:
-    work_dir = catalog.new_work_dir(spark, "listings")
-    _refresh_reference(spark, root, work_dir).collect()
-    return pipeline.refresh_listings(
-        spark, Inputs(spark, root).listing_rows, pipeline.warehouse_root(work_dir), _run_prefix(work_dir)
-    )
+def read_mart(spark: SparkSession, root: str, name: str = pipeline.MARTS[0]) -> DataFrame:
+    """Refreshes everything from ``root`` and reads one of the published marts back by its name."""
+    refresh_listings(spark, root)
+    return pipeline.read_mart(spark, _refresh_root(spark), name)
 
 
 def mart_csv_export(spark: SparkSession, root: str) -> DataFrame:

@@ -45,8 +45,14 @@ def layer_namespaces(spark: SparkSession, root: str, prefix: str = "") -> dict:
 
 
 def replace_table(df: DataFrame, name: str, partition_by: list | None = None) -> None:
-    """Stores ``df`` as table ``name``, replacing earlier contents."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Stores ``df`` as table ``name`` (database.table), replacing earlier contents.
+
+    The files lie in the database's folder under the table's name, so a later session finds and
+    replaces them there even if its catalog has started empty.
+    """
+    database, table = name.replace("`", "").split(".")
+    folder = df.sparkSession.catalog.getDatabase(database).locationUri
+    writer = df.write.mode("overwrite").format("parquet").option("path", f"{folder}/{table}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

@@ -104,3 +104,49 @@ def test_weighted_fact_equals_the_repeated_fact(spark):
     # A NULL availability adds 30 stays; every row counts once per suburb.
     assert a.total_number_of_stays == 3 * (4 * 30 - 30)
     assert star.fact_listing(stage, geo).count() == 13
+
+
+JANUARY, FEBRUARY = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+
+
+def _two_months(spark):
+    # Made-up fact rows: one district and one property combination, which grows from two to three active listings.
+    rows = [
+        (1, 11, True, True, 20, 100.0, 90, JANUARY),
+        (2, 11, True, False, 30, 50.0, None, JANUARY),
+        (3, 12, False, False, 0, 999.0, 10, JANUARY),
+        (1, 11, True, False, 10, 80.0, None, FEBRUARY),
+        (2, 13, True, False, 10, 40.0, None, FEBRUARY),
+        (3, 12, True, False, 10, 60.0, None, FEBRUARY),
+    ]
+    fact = spark.createDataFrame(
+        rows,
+        "listing_id long, host_id long, has_availability boolean, host_is_superhost boolean, availability_30 long,"
+        " price double, review_scores_rating long, month_year date",
+    )
+    return fact.withColumns(
+        {"listing_neighbourhood": F.lit("A"), "property_type": F.lit("House"), "room_type": F.lit(None).cast("string"), "accommodates": F.lit(4)}
+    )
+
+
+def test_district_mart_by_hand(spark):
+    rows = marts.dm_listing_neighbourhood(_two_months(spark), with_active_rate=True).collect()
+    assert [tuple(r) for r in rows] == [
+        ("A", JANUARY, 66.6667, 100.0, 50.0, 75.0, 75.0, 2, 33.3333, 90.0, None, None, 40, 500.0),
+        ("A", FEBRUARY, 100.0, 80.0, 40.0, 60.0, 60.0, 3, 0.0, None, 50.0, None, 60, 1200.0),
+    ]
+
+
+def test_property_marts_by_hand(spark):
+    fact, group = _two_months(spark), ("House", None, 4)
+    rows = marts.dm_property_type_corrected(fact).collect()
+    assert [tuple(r) for r in rows] == [
+        (*group, JANUARY, 66.6667, 50.0, 100.0, 75.0, 75.0, 2, 33.3333, 90.0, None, None, 40, 500.0),
+        (*group, FEBRUARY, 100.0, 40.0, 80.0, 60.0, 60.0, 3, 0.0, None, 50.0, None, 60, 1200.0),
+    ]
+    activity = sorted(tuple(r)[3:] for r in marts.property_activity(fact).collect())
+    assert activity == [(JANUARY, 66.6667, 2, 33.3333, 40), (FEBRUARY, 100.0, 3, 0.0, 60)]
+    prices = sorted(tuple(r)[3:] for r in marts.property_prices(fact).collect())
+    assert prices == [(JANUARY, 50.0, 100.0, 75.0, 75.0, 90.0, 500.0), (FEBRUARY, 40.0, 80.0, 60.0, 60.0, None, 1200.0)]
+    changes = {r["month_year"]: r["percentage_change_for_active_listing"] for r in marts.property_active_change(fact).collect()}
+    assert changes[FEBRUARY] == 50.0

@@ -1,6 +1,7 @@
 """Approximate measures against exact ones, clusters against a brute-force union-find,
 models against baselines, and the write jobs against full rebuilds."""
 
+import pytest
 import csv
 import glob
 import math
@@ -12,6 +13,7 @@ from staylens import queries as q
 from staylens.plans import pipeline, staging, star
 from staylens.sources import catalog, files
 from staylens.sources.tables import Inputs
+from tests.helpers import assert_same_rows
 
 
 def test_approx_median_is_a_member_within_rank_error(spark, small):
@@ -131,7 +133,20 @@ def test_refresh_jobs_are_repeatable(spark, small):
     assert listing_first == listing_second
     counts = dict(listing_first)
     assert counts["fact_listing"] == q.fact_listing(spark, small).count()
-    assert spark.table("dm_listing_neighbourhood").count() == q.dm_listing_neighbourhood(spark, small).count()
+    later = spark.newSession()
+    expected = {
+        "dm_listing_neighbourhood": q.dm_listing_neighbourhood(spark, small),
+        "dm_property_type": q.dm_property_type_corrected(spark, small),
+        "dm_host_neighbourhood": q.dm_host_neighbourhood(spark, small),
+    }
+    for name, mart in expected.items():
+        assert_same_rows(pipeline.read_mart(later, root, name).collect(), [tuple(r) for r in mart.collect()])
+    # A second refresh from fewer rows leaves only the new ones.
+    pipeline.refresh_listings(spark, t.listing_rows.limit(50), root, "tst_")
+    assert later.table("tst_datamart.dm_listing_neighbourhood").count() <= 50
+    assert pipeline.read_mart(later, root).count() <= 50
+    with pytest.raises(ValueError):
+        pipeline.read_mart(later, root, "dm_unknown")
 
 
 def test_refresh_listings_needs_geography(spark, small):
