@@ -1,12 +1,12 @@
 """Approximate measures against exact ones, clusters against a brute-force union-find,
 models against baselines, and the write jobs against full rebuilds."""
 
-import pytest
 import csv
 import glob
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens import queries as q
