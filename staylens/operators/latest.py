@@ -1,4 +1,7 @@
-"""Latest version per key: the read side of an upsert.
+"""Latest version per key, and change tables that hold every load's rows until they are read.
+
+An upsert adds its rows with ``store_changes``; readers take ``latest_per_key`` of
+``stored_changes``. No load rewrites what an earlier one stored.
 
 ``latest_per_key`` keeps, for every key, the row with the greatest ordering
 column. It is an aggregation (``max`` over a struct led by the ordering
@@ -9,8 +12,11 @@ remaining columns, which makes the result deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOAD = "_load"
 
 
 def latest_per_key(df: DataFrame, keys: list, order: str) -> DataFrame:
@@ -22,10 +28,21 @@ def latest_per_key(df: DataFrame, keys: list, order: str) -> DataFrame:
     )
 
 
-def upsert(current: DataFrame, changes: DataFrame, keys: list, order: str) -> DataFrame:
-    """The table after applying ``changes`` to ``current`` by key, the latest ``order`` winning.
+def store_changes(changes: DataFrame, path: str, partition: str, load: int) -> None:
+    """Adds one load's rows to the change table at ``path``, in folders of their own.
 
-    Applying batches in any grouping gives the same table, because the
-    result only depends on the latest version of each key.
+    Storing the same load again replaces only what that load stored before, so a
+    load that was stopped halfway is repaired by running it again.
     """
-    return latest_per_key(current.unionByName(changes), keys, order)
+    (
+        changes.withColumn(LOAD, F.lit(load).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition, LOAD)
+        .parquet(path)
+    )
+
+
+def stored_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every stored row with the load it came in; ``schema`` is that of the stored changes."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.LongType())])).parquet(path)

@@ -41,12 +41,10 @@ def audit_primary_keys(tables: dict) -> DataFrame:
 
 def foreign_key_report(fact: DataFrame, column: str, target: DataFrame, target_table: str, target_column: str) -> DataFrame:
     """One row: fact rows with a NULL key, and rows whose key matches no target value."""
-    w = copies(fact)
+    counted = fact.groupBy(F.col(column).alias("_key")).agg(F.sum(copies(fact)).alias("_w"))
     keys = target.where(F.col(target_column).isNotNull()).select(F.col(target_column).alias("_target")).distinct()
-    # Target keys are distinct, so the left join matches each fact row at most once.
-    matched = fact.select(F.col(column).alias("_key"), w.alias("_w")).join(
-        keys, F.col("_key") == F.col("_target"), "left"
-    )
+    # Both sides have one row per key, however often the fact repeats it.
+    matched = counted.join(keys, F.col("_key") == F.col("_target"), "left")
     name = f"fact_listing.{column}->{target_table}.{target_column}"
     return matched.agg(
         F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_w"))), F.lit(0)).cast("bigint").alias("null_rows"),

@@ -8,29 +8,34 @@ each) or with aggregations that combine map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.functions.columns import estimated_revenue, file_month
-from staylens.operators.latest import latest_per_key
+from staylens.operators.latest import latest_per_key, store_changes, stored_changes
 from staylens.plans.staging import staged_listing_columns
 
-MERGED_COLUMNS = [
-    "listing_id",
-    "month_year",
-    "host_id",
-    "host_neighbourhood",
-    "listing_neighbourhood",
-    "property_type",
-    "room_type",
-    "accommodates",
-    "price",
-    "has_availability",
-    "availability_30",
-    "host_is_superhost",
-    "review_scores_rating",
-    "loaded_at",
-]
+MERGED_SCHEMA = T.StructType(
+    [
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("month_year", T.DateType()),
+        T.StructField("host_id", T.LongType()),
+        T.StructField("host_neighbourhood", T.StringType()),
+        T.StructField("listing_neighbourhood", T.StringType()),
+        T.StructField("property_type", T.StringType()),
+        T.StructField("room_type", T.StringType()),
+        T.StructField("accommodates", T.LongType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("has_availability", T.BooleanType()),
+        T.StructField("availability_30", T.LongType()),
+        T.StructField("host_is_superhost", T.BooleanType()),
+        T.StructField("review_scores_rating", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+MERGED_COLUMNS = MERGED_SCHEMA.names
+LISTING_MONTH = ["listing_id", "month_year"]
 
 
 def staged_rows_with_load(rows: DataFrame) -> DataFrame:
@@ -42,7 +47,28 @@ def staged_rows_with_load(rows: DataFrame) -> DataFrame:
 def merge_listing_corrections(rows: DataFrame, extra: tuple = ()) -> DataFrame:
     """One current row per (listing, month): the latest delivery wins, exact repeats count once."""
     staged = staged_rows_with_load(rows).select(*MERGED_COLUMNS, *extra)
-    return latest_per_key(staged, ["listing_id", "month_year"], "loaded_at")
+    return latest_per_key(staged, LISTING_MONTH, "loaded_at")
+
+
+def upsert_listing_months(rows: DataFrame, table: str, load: int) -> None:
+    """Upserts delivered rows into the stored listing-month table; ``load`` numbers the delivery.
+
+    Loads may come in any order, and one that is run again replaces itself.
+    """
+    store_changes(merge_listing_corrections(rows), table, "month_year", load)
+
+
+def stored_listing_months(spark: SparkSession, table: str) -> DataFrame:
+    """Every row that a load has stored, superseded ones included."""
+    return stored_changes(spark, table, MERGED_SCHEMA)
+
+
+def current_listing_months(spark: SparkSession, table: str, months: list | None = None) -> DataFrame:
+    """The current row of every listing and month in the stored table, or of some months only."""
+    stored = stored_listing_months(spark, table).select(*MERGED_COLUMNS)
+    if months is not None:
+        stored = stored.where(F.col("month_year").isin(months))
+    return latest_per_key(stored, LISTING_MONTH, "loaded_at")
 
 
 def _months_index(month: Column) -> Column:
@@ -216,12 +242,13 @@ def host_tenure_cohorts(merged: DataFrame, stage_since: DataFrame) -> DataFrame:
     rows; a host's join date is the greatest one on its rows of its latest month.
     """
     rows = merged.where(F.col("host_id").isNotNull())
-    latest = rows.groupBy("host_id").agg(F.max("month_year").alias("month_year"))
-    latest_rows = rows.join(latest, ["host_id", "month_year"], "left_semi")
-    since = latest_rows.join(stage_since, ["listing_id", "month_year"], "left").groupBy("host_id").agg(
+    host_months = rows.join(stage_since, LISTING_MONTH, "left").groupBy("host_id", "month_year").agg(
         F.max("host_since").alias("_since"),
         F.max(F.coalesce(F.col("host_is_superhost"), F.lit(False))).alias("_super"),
     )
+    since = host_months.groupBy("host_id").agg(
+        F.max_by("_since", "month_year").alias("_since"), F.max_by("_super", "month_year").alias("_super")
+    )
     listings = rows.groupBy("host_id").agg(F.count_distinct("listing_id").alias("_listings"))
     hosts = since.join(listings, "host_id", "inner").withColumn("cohort", F.year("_since").cast("bigint"))
     return hosts.groupBy("cohort").agg(

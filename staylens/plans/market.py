@@ -175,18 +175,17 @@ def top_hosts_by_revenue(merged: DataFrame, k: int = 10) -> DataFrame:
 def commercial_host_share(merged: DataFrame) -> DataFrame:
     """Per district and month, the share of active listings held by hosts with two or more
     active listings that month."""
-    active = merged.where(F.col("has_availability"))
-    multi = (
-        active.where(F.col("host_id").isNotNull())
-        .groupBy("host_id", "month_year")
-        .agg(F.count_distinct("listing_id").alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("host_id", "month_year", F.lit(True).alias("_multi"))
-    )
-    rows = active.join(multi, ["host_id", "month_year"], "left")
-    g = rows.groupBy(*DISTRICT_MONTH).agg(
-        F.count(F.lit(1)).alias("active_listings"),
-        F.count_if(F.coalesce(F.col("_multi"), F.lit(False))).alias("multi_host_listings"),
+    # merged has one row per listing and month, so counting rows counts listings.
+    held = (
+        merged.where(F.col("has_availability"))
+        .groupBy("host_id", *DISTRICT_MONTH)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count("listing_id").alias("_listings"))
+    )
+    in_month = F.sum("_listings").over(Window.partitionBy("host_id", "month_year"))
+    multi = F.col("host_id").isNotNull() & (F.col("_in_month") >= 2)
+    g = held.withColumn("_in_month", in_month).groupBy(*DISTRICT_MONTH).agg(
+        F.sum("_rows").alias("active_listings"),
+        F.sum(F.when(multi, F.col("_rows")).otherwise(0)).alias("multi_host_listings"),
     )
     return g.select(
         *DISTRICT_MONTH,
