@@ -271,6 +271,22 @@ def single_listing_hosts_corrected(stage: DataFrame) -> DataFrame:
     )
 
 
+def _single_row_hosts_by_district(fact: DataFrame, *measures: Column) -> DataFrame:
+    """Measures per district of the known hosts with exactly one fact row.
+
+    Rows are summed per host and district first, so a host with very many rows costs no
+    more than one with few.
+    """
+    listed = F.sum(F.when(F.col("listing_id").isNotNull(), copies(fact)))
+    per_district = (
+        fact.where(F.col("host_id").isNotNull())
+        .groupBy("host_id", "listing_neighbourhood")
+        .agg(listed.alias("_listed"), *measures)
+    )
+    total = F.sum("_listed").over(Window.partitionBy("host_id"))
+    return per_district.withColumn("_total", total).where(F.col("_total") == 1).drop("_listed", "_total")
+
+
 def _census_code(code: Column) -> Column:
     return F.concat(F.lit("LGA"), code)
 
@@ -280,8 +296,8 @@ def single_listing_host_locations(
 ) -> DataFrame:
     """District of each single-row host, repeated per suburb named like the district and per
     census row of that suburb's district, as originally listed."""
-    hosts = single_listing_hosts(fact).where(F.col("host_id").isNotNull())
-    rows = expand_copies(fact.join(hosts, "host_id", "left_semi")).select("host_id", "listing_neighbourhood")
+    counted = _single_row_hosts_by_district(fact, F.sum(copies(fact)).alias(COPIES))
+    rows = expand_copies(counted).select("host_id", "listing_neighbourhood")
     suburbs = geo.where(F.col("suburb_name").isNotNull()).select(
         F.lower("suburb_name").alias("_suburb"), F.col("lga_code").alias("_code")
     )
@@ -302,13 +318,15 @@ def mortgage_coverage(
 
     ``since`` defaults to the latest month; rows on or after it count.
     """
-    hosts = single_listing_hosts(fact).where(F.col("host_id").isNotNull())
-    start = _anchor(fact, since)
+    recent = fact.withColumn("_recent", F.col("month_year") >= _anchor(fact, since))
     revenue = (
-        fact.join(hosts, "host_id", "left_semi")
-        .where(F.col("month_year") >= start)
-        .groupBy("host_id", "listing_neighbourhood")
-        .agg(F.sum(estimated_revenue() * copies(fact)).alias("revenue"))
+        _single_row_hosts_by_district(
+            recent,
+            F.sum(F.when(F.col("_recent"), estimated_revenue() * copies(fact))).alias("revenue"),
+            F.count_if("_recent").alias("_recent_rows"),
+        )
+        .where(F.col("_recent_rows") > 0)
+        .drop("_recent_rows")
     )
     names = geo.where(F.col("lga_name").isNotNull()).select(
         F.lower("lga_name").alias("_name"), F.col("lga_code").alias("_code")
@@ -341,10 +359,10 @@ def mortgage_coverage_corrected(
     """
     hosts = single_listing_hosts_corrected(stage).select("host_id")
     revenue = (
-        merged.join(hosts, "host_id", "left_semi")
-        .where(trailing_year(merged))
+        merged.where(trailing_year(merged))
         .groupBy("host_id", "listing_neighbourhood")
         .agg(F.sum(estimated_revenue()).alias("revenue"))
+        .join(hosts, "host_id", "left_semi")
     )
     lookup = (
         codes.where(F.col("lga_name").isNotNull())
@@ -368,6 +386,16 @@ def mortgage_coverage_corrected(
     )
 
 
+def census_profile(geo: DataFrame, population: DataFrame, suburbs: list | None = None) -> DataFrame:
+    """Census person counts of the district around each suburb; ``suburbs`` names those wanted,
+    in any case, and all are given without it. Suburbs whose district has no census row are left out."""
+    named = geo.where(F.col("suburb_name").isNotNull())
+    if suburbs is not None:
+        named = named.where(F.lower("suburb_name").isin([s.lower() for s in suburbs]))
+    districts = named.select("suburb_name", "lga_name", F.col("lga_code").alias("code"))
+    return districts.join(population, "code").select("suburb_name", "lga_name", *population.columns)
+
+
 def best_worst_age_profile(
     fact: DataFrame, codes: DataFrame, population: DataFrame, anchor=None
 ) -> DataFrame:
@@ -389,8 +417,8 @@ def best_worst_age_profile(
 
     def profile(side: DataFrame, label: str) -> DataFrame:
         matched = side.join(
-            F.broadcast(lookup), F.lower(side["listing_neighbourhood"]) == F.col("_name"), "left"
-        ).join(F.broadcast(bands), _census_code(F.col("_code")) == F.col("_census_code"), "left")
+            lookup, F.lower(side["listing_neighbourhood"]) == F.col("_name"), "left"
+        ).join(bands, _census_code(F.col("_code")) == F.col("_census_code"), "left")
         stacked = F.array(
             *[F.struct(F.lit(b).alias("age_band"), F.col(f"{b}_p").alias("persons")) for b in AGE_BANDS]
         )

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month, file_month_label
-from staylens.plans import marts, staging, star
+from staylens.plans import marts, quality, staging, star
 from staylens.schemas import PROPERTY_ATTRIBUTES
-from staylens.sources.catalog import layer_namespaces, replace_table
+from staylens.sources.catalog import layer_namespaces, replace_table, store
 
 MARTS = ("dm_listing_neighbourhood", "dm_property_type", "dm_host_neighbourhood")
 
@@ -32,6 +32,11 @@ def _counts(spark: SparkSession, tables: dict) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Brings a month's rows together before they are stored by month; Spark splits large months."""
+    return rows.hint("rebalance", "month_year")
+
+
 def refresh_reference_data(
     spark: SparkSession,
     lga_codes: DataFrame,
@@ -85,7 +90,7 @@ def refresh_listings(spark: SparkSession, listing_rows: DataFrame, root: str, pr
         raise RuntimeError(f"{geo_name} is missing; run refresh_reference_data first")
     geo = spark.table(geo_name)
 
-    replace_table(staging.stage_listings(listing_rows), f"{stg}.stage_listings", partition_by=["month_year"])
+    replace_table(by_month(staging.stage_listings(listing_rows)), f"{stg}.stage_listings", partition_by=["month_year"])
     staged = spark.table(f"{stg}.stage_listings")
     replace_table(star.dim_host(staged), f"{wh}.dim_host")
     replace_table(star.dim_review(staged), f"{wh}.dim_review")
@@ -120,6 +125,16 @@ def read_mart(spark: SparkSession, root: str, name: str = MARTS[0]) -> DataFrame
     return spark.read.parquet(f"{root}/datamart/{name}")
 
 
+def quarantine_listings(listing_rows: DataFrame, codes: DataFrame, root: str) -> DataFrame:
+    """Stores rule-breaking rows under ``root`` as quarantined_rows and the others as clean_listings.
+
+    Returns the quarantined rows, one for each rule that a row breaks.
+    """
+    quarantined, clean = quality.quarantine_listing_rows(listing_rows, codes)
+    store(by_month(clean), os.path.join(root, "clean_listings"), ["month_year"])
+    return store(quarantined, os.path.join(root, "quarantined_rows"))
+
+
 def new_fact_months(listing_rows: DataFrame, since) -> list:
     """The file months (first days) that have rows landed after ``since``; a short list."""
     months = (

@@ -8,6 +8,7 @@ These functions only wire inputs to the plans; all logic lives in
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,9 @@ def _prop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_listings(spark: SparkSession, root: str) -> DataFrame:
-    return _stage(spark, root)
+    """Stores the staged rows by month and returns them."""
+    path = os.path.join(catalog.new_work_dir(spark, "staged"), "stage_listings")
+    return catalog.store(pipeline.by_month(_stage(spark, root)), path, ["month_year"])
 
 
 def stage_lga_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +111,10 @@ def dim_property(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_listing(spark: SparkSession, root: str) -> DataFrame:
-    return star.fact_listing(_stage(spark, root), _geo(spark, root))
+    """Stores the fact by month and returns it."""
+    path = os.path.join(catalog.new_work_dir(spark, "fact"), "fact_listing")
+    fact = star.fact_listing(pipeline.by_month(_stage(spark, root)), _geo(spark, root))
+    return catalog.store(fact, path, ["month_year"])
 
 
 def fact_listing_corrected(spark: SparkSession, root: str) -> DataFrame:
@@ -190,28 +196,28 @@ def _stage_months(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).listing_rows.select(file_month("source_file").alias("month_year"))
 
 
-def neighbourhood_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.neighbourhood_revenue_ranking(_fact(spark, root))
+def neighbourhood_revenue_ranking(spark: SparkSession, root: str, anchor: date | None = None) -> DataFrame:
+    return analyses.neighbourhood_revenue_ranking(_fact(spark, root), anchor)
 
 
-def neighbourhood_revenue_ranking_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.neighbourhood_revenue_ranking_corrected(_fact_corrected(spark, root))
+def neighbourhood_revenue_ranking_corrected(spark: SparkSession, root: str, anchor: date | None = None) -> DataFrame:
+    return analyses.neighbourhood_revenue_ranking_corrected(_fact_corrected(spark, root), anchor)
 
 
-def best_listing_type(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.best_listing_type(_fact(spark, root), _prop(spark, root))
+def best_listing_type(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return analyses.best_listing_type(_fact(spark, root), _prop(spark, root), k)
 
 
-def best_listing_type_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.best_listing_type_corrected(_fact_corrected(spark, root), _prop(spark, root))
+def best_listing_type_corrected(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return analyses.best_listing_type_corrected(_fact_corrected(spark, root), _prop(spark, root), k)
 
 
-def listing_type_stay_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.listing_type_stay_ranking(_fact(spark, root), _prop(spark, root))
+def listing_type_stay_ranking(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return analyses.listing_type_stay_ranking(_fact(spark, root), _prop(spark, root), k)
 
 
-def top_neighbourhood_listings(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.top_neighbourhood_listings(_fact(spark, root), _prop(spark, root))
+def top_neighbourhood_listings(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return analyses.top_neighbourhood_listings(_fact(spark, root), _prop(spark, root), k)
 
 
 def host_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -236,8 +242,12 @@ def single_listing_host_locations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def mortgage_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.mortgage_coverage(_fact(spark, root), _geo(spark, root), _medians_dim(spark, root))
+def mortgage_coverage(spark: SparkSession, root: str, since: date | None = None) -> DataFrame:
+    return analyses.mortgage_coverage(_fact(spark, root), _geo(spark, root), _medians_dim(spark, root), since)
+
+
+def census_profile(spark: SparkSession, root: str, suburbs: list | None = None) -> DataFrame:
+    return analyses.census_profile(_geo(spark, root), _population_dim(spark, root), suburbs)
 
 
 def best_worst_age_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +268,12 @@ def _merged(spark: SparkSession, root: str, extra: tuple = ()) -> DataFrame:
 
 
 def merge_listing_corrections(spark: SparkSession, root: str) -> DataFrame:
-    return _merged(spark, root)
+    """Upserts the monthly deliveries and then the late ones into a stored listing-month table."""
+    rows, table = Inputs(spark, root).listing_rows, os.path.join(catalog.new_work_dir(spark, "merge"), "listing_months")
+    late = F.coalesce(F.col("source_file").contains("/late/"), F.lit(False))
+    history.upsert_listing_months(rows.where(~late), table, 0)
+    history.upsert_listing_months(rows.where(late), table, 1)
+    return history.current_listing_months(spark, table)
 
 
 def listing_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -266,8 +281,8 @@ def listing_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_listing_rows(spark: SparkSession, root: str) -> DataFrame:
-    quarantined, _clean = quality.quarantine_listing_rows(Inputs(spark, root).listing_rows, _codes(spark, root))
-    return quarantined
+    target = catalog.new_work_dir(spark, "quarantine")
+    return pipeline.quarantine_listings(Inputs(spark, root).listing_rows, _codes(spark, root), target)
 
 
 def listing_month_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -315,8 +330,8 @@ def superhost_transitions(spark: SparkSession, root: str) -> DataFrame:
     return history.superhost_transitions(_merged(spark, root))
 
 
-def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
-    return history.listing_price_changes(_merged(spark, root))
+def listing_price_changes(spark: SparkSession, root: str, threshold: float = 50.0) -> DataFrame:
+    return history.listing_price_changes(_merged(spark, root), threshold)
 
 
 def host_tenure_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -361,8 +376,8 @@ def district_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return market.district_revenue_share(_merged(spark, root))
 
 
-def top_hosts_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return market.top_hosts_by_revenue(_merged(spark, root))
+def top_hosts_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return market.top_hosts_by_revenue(_merged(spark, root), k)
 
 
 def commercial_host_share(spark: SparkSession, root: str) -> DataFrame:

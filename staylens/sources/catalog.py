@@ -44,6 +44,15 @@ def layer_namespaces(spark: SparkSession, root: str, prefix: str = "") -> dict:
     return names
 
 
+def store(df: DataFrame, path: str, partition_by: list | None = None) -> DataFrame:
+    """Writes ``df`` as Parquet to ``path``, replacing what is there, and returns the stored rows."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def replace_table(df: DataFrame, name: str, partition_by: list | None = None) -> None:
     """Stores ``df`` as table ``name`` (database.table), replacing earlier contents.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.functions.columns import file_month, null_token
-from staylens.schemas import LISTING_SOURCE_COLUMNS
+from staylens.schemas import CENSUS_MEDIAN_COLUMNS, CENSUS_POPULATION_COLUMNS, LISTING_SOURCE_COLUMNS
 
 # Input name, folder prefix and whole-path pattern of each landed input.
 INPUT_PATTERNS = [
@@ -20,6 +20,14 @@ INPUT_PATTERNS = [
     ("census_medians", "Census_LGA/", r".*G02.*.[.]csv"),
 ]
 
+# Folder, file name pattern and columns by position of the geography and census inputs.
+REFERENCE_FILES = {
+    "lga_codes": ("NSW_LGA", "*CODE.csv", ["lga_code", "lga_name"]),
+    "lga_suburbs": ("NSW_LGA", "*SUBURB.csv", ["lga_name", "suburb_name"]),
+    "census_population": ("Census_LGA", "*G01*?.csv", CENSUS_POPULATION_COLUMNS),
+    "census_medians": ("Census_LGA", "*G02*?.csv", CENSUS_MEDIAN_COLUMNS),
+}
+
 
 def route_landed_files(files: DataFrame) -> DataFrame:
     """Assigns each landed file (path, bytes, modified_at) to the input it feeds, or NULL.
@@ -83,6 +91,14 @@ def read_listing_csv(spark: SparkSession, root: str, multiline: bool = True) ->
     return csv_scan(spark, root, "listings", "*.csv", LISTING_SOURCE_COLUMNS, multiline)
 
 
+def read_reference_csv(spark: SparkSession, root: str) -> dict:
+    """The landed geography and census CSV files under ``root`` as raw text rows, by input name."""
+    return {
+        name: csv_scan(spark, root, folder, pattern, columns)
+        for name, (folder, pattern, columns) in REFERENCE_FILES.items()
+    }
+
+
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Writes a mart as CSV in the published export format.
 
