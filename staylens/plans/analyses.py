@@ -446,7 +446,12 @@ def host_home_lga_share(stage: DataFrame, geo: DataFrame) -> DataFrame:
     everything is joins and distinct projections, so no host's listings are
     ever gathered into one array.
     """
-    rows = stage.where(F.col("host_id").isNotNull() & F.col("listing_id").isNotNull())
+    # Months repeat the same places, so they are dropped before any join on the host.
+    rows = (
+        stage.where(F.col("host_id").isNotNull() & F.col("listing_id").isNotNull())
+        .select("host_id", "listing_id", "host_neighbourhood", "listing_neighbourhood")
+        .distinct()
+    )
     qualifying = (
         rows.groupBy("host_id")
         .agg(F.count_distinct("listing_id").alias("_n"))
