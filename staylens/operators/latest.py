@@ -12,20 +12,22 @@ remaining columns, which makes the result deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAD = "_load"
 
 
+def version(df: DataFrame, keys: list, order: str) -> Column:
+    """A row's columns but for ``keys``, led by ``order``; the latest version of a key is the greatest."""
+    return F.struct(order, *[c for c in df.columns if c not in keys and c != order])
+
+
 def latest_per_key(df: DataFrame, keys: list, order: str) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` value."""
-    others = [c for c in df.columns if c not in keys and c != order]
-    best = F.max(F.struct(F.col(order).alias(order), *[F.col(c) for c in others])).alias("_latest")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order] + others]).select(
-        *df.columns
-    )
+    latest = df.groupBy(*keys).agg(F.max(version(df, keys, order)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*df.columns)
 
 
 def store_changes(changes: DataFrame, path: str, partition: str, load: int) -> None:

@@ -259,3 +259,24 @@ def host_tenure_cohorts(merged: DataFrame, stage_since: DataFrame) -> DataFrame:
     )
 
 
+def host_history(merged: DataFrame) -> DataFrame:
+    """Periods in which a host's name, home suburb and superhost status stayed the same.
+
+    ``merged`` also holds ``host_name``. A month's value is the most frequent one on the host's rows,
+    the lowest of several; a month without any keeps the last one. ``valid_to`` is the first
+    month of the next period, NULL for the current one.
+    """
+    values = ["host_name", "host_neighbourhood", "host_is_superhost"]
+    by_month = Window.partitionBy("host_id").orderBy("month_year")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    months = (
+        merged.where(F.col("host_id").isNotNull())
+        .groupBy("host_id", "month_year")
+        .agg(*[F.mode(v, True).alias(v) for v in values])
+        .select("host_id", "month_year", *[F.last(v, ignorenulls=True).over(so_far).alias(v) for v in values])
+    )
+    state = F.struct(*values)
+    starts = months.withColumn("_before", F.lag(state).over(by_month)).where(~state.eqNullSafe(F.col("_before")))
+    return starts.select(
+        "host_id", F.col("month_year").alias("valid_from"), F.lead("month_year").over(by_month).alias("valid_to"), *values
+    )

@@ -195,6 +195,76 @@ def commercial_host_share(merged: DataFrame) -> DataFrame:
     )
 
 
+def census_revenue_correlations(revenue: DataFrame, population: DataFrame, medians: DataFrame) -> DataFrame:
+    """How census measures go with the mean monthly revenue of districts: one row per measure.
+
+    ``revenue`` has lga_code and mean_monthly_revenue. Person counts are taken as shares of all
+    persons, but for the total itself; medians and averages are taken as they are.
+    """
+    known = revenue.select(F.concat(F.lit("LGA"), "lga_code").alias("lga_code"), F.col("mean_monthly_revenue").alias("_revenue"))
+    # A row without values keeps every measure in the result, whatever districts there are.
+    nothing = known.sparkSession.range(1).selectExpr("CAST(NULL AS string) AS lga_code", "CAST(NULL AS double) AS _revenue")
+    districts = known.unionByName(nothing).join(population, "lga_code", "left").join(medians, "lga_code", "left")
+    measures = {c: f"try_divide(CAST({c} AS double), tot_p_p)" for c in population.columns if c.endswith("_p")}
+    measures |= {c: f"CAST({c} AS double)" for c in ["tot_p_p", *medians.columns] if c != "lga_code"}
+    cells = ", ".join(f"'{name}', {value}" for name, value in measures.items())
+    figures = districts.selectExpr("_revenue", f"stack({len(measures)}, {cells}) AS (measure, _value)")
+    both = F.col("_value").isNotNull() & F.col("_revenue").isNotNull()
+    value, income = F.when(both, F.col("_value")), F.when(both, F.col("_revenue"))
+    varied = (F.min(value) < F.max(value)) & (F.min(income) < F.max(income))
+    correlation = F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(value, income))))
+    return figures.groupBy("measure").agg(
+        F.count_if(both).alias("districts"), correlation.alias("correlation")
+    )
+
+
+def matched_price_index(merged: DataFrame) -> DataFrame:
+    """Price index per district from listings that were also offered in the month before, starting at 100."""
+    offered = merged.where(F.col("has_availability") & (F.col("price") > 0))
+    by_month = Window.partitionBy("listing_id").orderBy("month_year")
+    matched = F.lag("month_year").over(by_month) == F.add_months("month_year", -1)
+    change = F.when(matched, F.log("price") - F.log(F.lag("price").over(by_month)))
+    months = offered.select(*DISTRICT_MONTH, change.alias("_change")).groupBy(*DISTRICT_MONTH).agg(
+        F.count("_change").alias("matched_listings"), F.avg("_change").alias("_change")
+    )
+    so_far = Window.partitionBy("listing_neighbourhood").orderBy("month_year")
+    return months.select(
+        *DISTRICT_MONTH,
+        "matched_listings",
+        F.exp("_change").alias("price_change"),
+        (F.exp(F.coalesce(F.sum("_change").over(so_far), F.lit(0.0))) * 100).alias("price_index"),
+    )
+
+
+def listing_price_position(merged: DataFrame) -> DataFrame:
+    """Each active listing's latest price against listings of the same district, room type and size.
+
+    Listings are counted per price first, so a large group is ranked by its distinct prices.
+    """
+    group = ["listing_neighbourhood", "room_type", "accommodates"]
+    latest = merged.agg(F.max("month_year")).scalar()
+    rows = merged.where((F.col("month_year") == latest) & F.col("has_availability") & F.col("price").isNotNull())
+    rows = rows.select("listing_id", "host_id", "price", *group)
+    everyone = Window.partitionBy(*group)
+    cheaper = everyone.orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
+    prices = rows.groupBy(*group, "price").agg(F.count("*").alias("_n")).select(
+        *[F.col(c).alias(f"_{c}") for c in [*group, "price"]],
+        (F.sum("_n").over(everyone) - 1).alias("similar_listings"),
+        F.percentile("price", F.lit(0.5), F.col("_n")).over(everyone).alias("median_price"),
+        F.coalesce(F.sum("_n").over(cheaper), F.lit(0)).alias("_cheaper"),
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*group, "price"]]
+    return rows.join(prices, same).select(
+        "listing_id",
+        "host_id",
+        "price",
+        "similar_listings",
+        "median_price",
+        F.try_divide("price", "median_price").alias("price_to_median"),
+        F.try_divide(F.col("_cheaper").cast("double"), "similar_listings").alias("share_cheaper"),
+    )
+
+
 # Approximate measures -------------------------------------------------------
 
 

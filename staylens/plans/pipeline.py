@@ -18,6 +18,7 @@ from staylens.functions.columns import file_month, file_month_label
 from staylens.plans import marts, quality, staging, star
 from staylens.schemas import PROPERTY_ATTRIBUTES
 from staylens.sources.catalog import layer_namespaces, replace_table, store
+from staylens.sources.files import read_reference_csv
 
 MARTS = ("dm_listing_neighbourhood", "dm_property_type", "dm_host_neighbourhood")
 
@@ -72,6 +73,40 @@ def refresh_reference_data(
     )
 
 
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """Per column of a staged reference table: rows, NULLs, distinct values and, of numbers, the total."""
+    # A row that counts for nothing keeps the columns of an empty table in the result.
+    nothing = table.sparkSession.range(1).select(F.lit(0).alias("_row"))
+    rows = table.withColumn("_row", F.lit(1)).unionByName(nothing, allowMissingColumns=True)
+    cells = ", ".join(
+        f"'{c}', CAST({c} AS string), CAST({'NULL' if kind == 'string' else c} AS decimal(38, 0))" for c, kind in table.dtypes
+    )
+    long = rows.selectExpr("_row", f"stack({len(table.columns)}, {cells}) AS (column_name, _text, _number)")
+    return long.groupBy("column_name").agg(
+        F.sum("_row").alias("rows"),
+        (F.sum("_row") - F.count("_text")).alias("nulls"),
+        F.count_distinct("_text").alias("distinct_values"),
+        F.sum("_number").cast("decimal(38,0)").alias("total"),
+    ).select(F.lit(name).alias("input"), "*")
+
+
+def load_reference_files(spark: SparkSession, landing: str, target: str) -> DataFrame:
+    """Stages the landed geography and census CSV files as tables under ``target``, replacing earlier ones.
+
+    Returns a profile of every staged column. A census figure that is neither a null token nor a
+    number stops the load.
+    """
+    stages = {
+        "lga_codes": staging.stage_lga_codes,
+        "lga_suburbs": staging.stage_lga_suburbs,
+        "census_population": staging.stage_census_population,
+        "census_medians": staging.stage_census_medians,
+    }
+    raw = read_reference_csv(spark, landing)
+    stored = {name: store(stage(raw[name]), os.path.join(target, name)) for name, stage in stages.items()}
+    return reduce(DataFrame.unionByName, [column_profile(table, name) for name, table in stored.items()])
+
+
 def refresh_listings(spark: SparkSession, listing_rows: DataFrame, root: str, prefix: str = "") -> DataFrame:
     """Rebuilds staged listings, the host, review and property dimensions, the fact and the marts.
 

@@ -85,6 +85,12 @@ def listing_quality_report(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return sums.select(F.inline(stacked))
 
 
+def checked_deliveries(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Distinct delivered rows with their copy count and ``_broken``: whether they break a row rule."""
+    flagged = _row_rule_flags(distinct_deliveries(rows), codes)
+    return flagged.withColumn("_broken", F.greatest(*[F.col(r) for r in ROW_RULES])).drop(*ROW_RULES)
+
+
 def quarantine_listing_rows(rows: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined, clean): one quarantined row per (delivered row, broken rule), and the
     clean rows, once each, that break no rule.
@@ -140,6 +146,34 @@ def listing_month_versions(rows: DataFrame) -> DataFrame:
     return g.where(F.col("versions") >= 2)
 
 
+def listing_month_versions_detail(rows: DataFrame) -> DataFrame:
+    """Every version of the listing-months that ``listing_month_versions`` counts, with the columns that changed.
+
+    A version is compared with the one first loaded before it. Versions first loaded at the same time
+    share a number and are compared with the same predecessor.
+    """
+    content = LISTING_SOURCE_COLUMNS[1:]
+    month = ["listing_id", "month_year"]
+    versions = distinct_deliveries(rows).groupBy(*month, *content).agg(
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        F.sum("_copies").alias("deliveries"),
+    )
+    all_versions = Window.partitionBy(*month)
+    by_load = all_versions.orderBy(F.unix_micros("first_loaded_at"))
+    before = F.last(F.struct(*content)).over(by_load.rangeBetween(Window.unboundedPreceding, -1))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in content]))
+    return (
+        versions.withColumn("_versions", F.count("*").over(all_versions))
+        .withColumn("version", F.rank().over(by_load).cast("bigint"))
+        .withColumn("is_current", F.col("last_loaded_at") == F.max("last_loaded_at").over(all_versions))
+        .withColumn("_before", before)
+        .where(F.col("_versions") >= 2)
+        .withColumn("changed_columns", F.when(F.col("version") == 1, F.array().cast("array<string>")).otherwise(changed))
+        .select(*month, "version", "first_loaded_at", "last_loaded_at", "deliveries", "is_current", "changed_columns", *content)
+    )
+
+
 def unmatched_listing_districts(staged: DataFrame, codes: DataFrame) -> DataFrame:
     """District names on listing rows that the code list does not know, with their volume."""
     rows = staged.where(F.col("listing_neighbourhood").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month
-from staylens.plans import analyses, audits, history, market, marts, models, pipeline, quality, staging, star
+from staylens.plans import analyses, audits, deliveries, history, market, marts, models, pipeline, quality, staging, star
 from staylens.schemas import PROPERTY_ATTRIBUTES
 from staylens.sources import catalog, files
 from staylens.sources.tables import Inputs
@@ -403,6 +403,48 @@ def approx_heavy_hosts(spark: SparkSession, root: str) -> DataFrame:
     return market.approx_heavy_hosts(Inputs(spark, root).listing_rows)
 
 
+def census_revenue_correlations(spark: SparkSession, root: str) -> DataFrame:
+    medians = staging.stage_census_medians(Inputs(spark, root).census_medians, keep_averages_fractional=True)
+    return market.census_revenue_correlations(
+        revenue_vs_rent_by_district(spark, root), stage_census_population(spark, root), medians
+    )
+
+
+def matched_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return market.matched_price_index(_merged(spark, root))
+
+
+def listing_price_position(spark: SparkSession, root: str) -> DataFrame:
+    return market.listing_price_position(_merged(spark, root))
+
+
+def host_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the periods of all hosts and returns them."""
+    path = os.path.join(catalog.new_work_dir(spark, "hosts"), "host_history")
+    return catalog.store(history.host_history(_merged(spark, root, extra=("host_name",))), path)
+
+
+def listing_month_versions_detail(spark: SparkSession, root: str) -> DataFrame:
+    return quality.listing_month_versions_detail(Inputs(spark, root).listing_rows)
+
+
+# Deliveries ------------------------------------------------------------------------
+
+
+def monthly_delivery_run(spark: SparkSession, root: str) -> DataFrame:
+    target = catalog.new_work_dir(spark, "deliveries")
+    return deliveries.monthly_delivery_run(spark, Inputs(spark, root).listing_rows, _codes(spark, root), target)
+
+
+def late_file_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.late_file_restatement(Inputs(spark, root).listing_rows)
+
+
+def landed_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return deliveries.landed_file_reconciliation(t.landed_files, t.listing_rows)
+
+
 # Files, refresh jobs and exports -------------------------------------------------
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,24 @@ def route_landed_files(files: DataFrame) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` with its size and modification time, without reading contents."""
+    """Every file under ``root`` with its size and modification time, without reading contents.
+
+    ``root`` is an absolute path or URI; paths are relative to it. Names that start with ``_`` or ``.`` are
+    files in the making to Spark, and aren't listed.
+    """
     listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
         .select("path", "length", "modificationTime")
     )
+    # The listing may spell the scheme differently from the caller, so only the folders are compared.
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    folder = re.sub(scheme, "", root).rstrip("/")
     return listed.select(
-        F.col("path"), F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_at")
+        F.substring(F.regexp_replace("path", scheme, ""), len(folder) + 2, 1 << 30).alias("path"),
+        F.col("length").alias("bytes"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 
