@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from staylens.llm.byte_words import LOWER, PUNCTUATION, ranges, slices, text_bytes, word_spans
 
 WINDOW_WORDS = 10
-MAX_BLOCK_BYTES = 32 << 20
+MAX_BLOCK_BYTES = 4 << 20
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _TABLE_BITS = 18
 _STRETCH = 4096
