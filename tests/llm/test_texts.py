@@ -123,6 +123,17 @@ def test_near_duplicates_share_a_class(documents):
     assert near_duplicates.near_duplicate_classes(documents([])).count() == 0
 
 
+def test_near_duplicates_among_texts_that_quote_one_passage(documents):
+    random_ = random.Random(12)
+    words = lambda count: [f"u{random_.randrange(10**6)}" for _ in range(count)]
+    passage = words(100)
+    texts = [" ".join(words(15) + passage + words(15)) for _ in range(2000)]
+    for doc_id in (700, 1200):
+        texts[doc_id] = " ".join(words(2) + passage + words(3))
+    found = near_duplicates.near_duplicate_classes(documents(texts)).where("class_id != doc_id or n_links > 0")
+    assert sorted(map(tuple, found.collect())) == [(700, 700, 1), (1200, 700, 1)]
+
+
 def test_token_files_give_back_every_text(spark, documents, tmp_path):
     texts = [*ODD, *_texts(9, 50), "the same again " * 3000, " x", "x ", "a \n b"]
     path = str(tmp_path / "files")
