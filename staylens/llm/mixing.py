@@ -3,8 +3,8 @@
 Every source gets a target number of words. Its documents are all taken as many whole times
 as fit into the target. The rest comes from a sample: each document draws a random number,
 whose odds are divided by the odds of its inclusion, and the documents with the smallest
-ratios are taken until their words fill what is left of the target. One more document, the
-one closest in size, may close the last gap.
+ratios are taken until their words fill what is left of the target, passing over those that are
+larger than what is left. One more document, the one closest in size, may close the last gap.
 """
 
 from __future__ import annotations
@@ -43,6 +43,22 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     )
 
 
+def _taken_in_order(drawn: DataFrame) -> DataFrame:
+    """Adds ``_sampled``: whether a row and all before it in its source's ranking fit into ``_left``."""
+    # Running totals come from the bins first, so a source that holds most rows is still spread out.
+    bins = drawn.groupBy("_source", "_bin").agg(F.sum("size").alias("_words"))
+    earlier = Window.partitionBy("_source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = bins.select(
+        F.col("_source").alias("_of"), F.col("_bin").alias("_in"), F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before")
+    )
+    in_bin = Window.partitionBy("_source", "_bin").orderBy("_ratio", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        drawn.join(bins, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_bin") == F.col("_in")))
+        .withColumn("_sampled", (F.col("_before") + F.sum("size").over(in_bin) <= F.col("_left")) & (F.col("size") > 0))
+        .drop("_of", "_in", "_before")
+    )
+
+
 def take_by_targets(sized: DataFrame, targets: DataFrame, seed: int = 7, preference: Column | None = None) -> DataFrame:
     """Adds ``copies``, how often each row of (doc_id, source, size, ...) is taken.
 
@@ -65,18 +81,20 @@ def take_by_targets(sized: DataFrame, targets: DataFrame, seed: int = 7, prefere
         .withColumn("_ratio", ratio)
         .withColumn("_bin", F.floor(F.col("_ratio") / (1 + F.col("_ratio")) * RATIO_BINS))
     )
-    # Running totals come from the bins first, so a source that holds most rows is still spread out.
-    bins = drawn.groupBy("_source", "_bin").agg(F.sum("size").alias("_words"))
-    earlier = Window.partitionBy("_source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.select(
-        F.col("_source").alias("_of"), F.col("_bin").alias("_in"), F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before")
-    )
-    in_bin = Window.partitionBy("_source", "_bin").orderBy("_ratio", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        drawn.join(bins, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_bin") == F.col("_in")))
-        .withColumn("_sampled", (F.col("_before") + F.sum("size").over(in_bin) <= F.col("_rest")) & (F.col("size") > 0))
-        .drop("_of", "_in")
-    )
+    # What doesn't fit into the rest of a target is passed over, and the smaller documents after it are tried again.
+    tried, ranked = drawn.withColumn("_left", F.col("_rest")), None
+    while True:
+        tried = _taken_in_order(tried).checkpoint()
+        got = tried.groupBy("_source").agg(F.sum(F.when(F.col("_sampled"), F.col("size")).otherwise(0)).alias("_got"))
+        tried = tried.join(got.withColumnRenamed("_source", "_of"), F.col("_source").eqNullSafe(F.col("_of")))
+        tried = tried.withColumn("_left", F.col("_left") - F.col("_got")).drop("_of", "_got")
+        fits = ~F.col("_sampled") & (F.col("size") > 0) & (F.col("size") <= F.col("_left"))
+        settled = tried.where(~fits)
+        ranked = settled if ranked is None else ranked.union(settled)
+        tried = tried.where(fits).drop("_sampled")
+        if tried.isEmpty():
+            break
+    ranked = ranked.drop("_left")
     gaps = ranked.groupBy("_source", "_rest").agg(F.coalesce(F.sum(F.when(F.col("_sampled"), F.col("size"))), F.lit(0)).alias("_got"))
     gaps = gaps.select(F.col("_source").alias("_of"), (F.col("_rest") - F.col("_got")).alias("_gap"))
     open_rows = ranked.where(~F.col("_sampled") & (F.col("size") > 0)).join(gaps, F.col("_source").eqNullSafe(F.col("_of")))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from staylens.llm.mixing import mix_sources, source_targets
+from staylens.llm.mixing import mix_sources, source_targets, take_by_targets
 from staylens.llm.sharding import assign_shards, document_shards, place_cells, ring
 from staylens.llm.url_rules import build_trie, judge_urls, longest_match, split_url
 
@@ -86,3 +86,12 @@ def test_mix_comes_near_its_targets(documents):
     key = lambda r: r["doc_id"]
     assert sorted(rows, key=key) == sorted((r.asDict() for r in mix_sources(table.repartition(7)).collect()), key=key)
     assert mix_sources(documents([])).count() == 0
+
+
+def test_small_documents_fill_what_a_large_one_leaves(spark):
+    sizes = [500] + [10] * 100
+    sized = spark.createDataFrame([(i, "a", size) for i, size in enumerate(sizes)], "doc_id long, source string, size long")
+    targets = spark.createDataFrame([("a", 1500, 400.0)], "source string, source_size long, target double")
+    for seed in range(4):
+        taken = take_by_targets(sized, targets, seed).where("copies > 0").agg({"size": "sum"}).first()[0]
+        assert taken == 400
