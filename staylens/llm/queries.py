@@ -19,9 +19,12 @@ from staylens.llm import (
     near_duplicates,
     nearest_vectors,
     repeated_passages,
+    segment_search,
     sharding,
+    source_divergence,
     token_files,
     url_rules,
+    whitening,
 )
 from staylens.sources.catalog import new_work_dir
 
@@ -104,3 +107,23 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     network = language_id.train_language_id(documents.where(~held_out))
     predicted = language_id.predict_language(documents.select("doc_id", "text"), network)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_vocabulary_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the vocabulary of each source differs from the other sources of its language."""
+    return source_divergence.source_divergences(_table(spark, root, "documents"))
+
+
+def largest_embedding_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 largest inner products of every vector whose id is divisible by 50, found exactly."""
+    vectors = _table(spark, root, "embeddings")
+    return segment_search.largest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors along their eight strongest components, scaled to unit variance.
+
+    ``deviation`` is NULL where it needs more than 64 bits.
+    """
+    whitened = whitening.whiten_vectors(_table(spark, root, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
