@@ -134,6 +134,55 @@ def test_near_duplicates_among_texts_that_quote_one_passage(documents):
     assert sorted(map(tuple, found.collect())) == [(700, 700, 1), (1200, 700, 1)]
 
 
+def _quoting(count, seed):
+    """Made-up texts that mostly quote a few passages, and copies of some of them with a few edits."""
+    random_ = random.Random(seed)
+    words = lambda n: [f"u{random_.randrange(2000)}" for _ in range(n)]
+    passages, texts = [words(60) for _ in range(3)], []
+    for _ in range(count):
+        if texts and random_.random() < 0.3:
+            text = list(random_.choice(texts))
+            for _ in range(random_.randrange(1, 2 + len(text) // 12)):
+                text[random_.randrange(len(text))] = "edited"
+        else:
+            text = words(random_.randrange(40)) + sum(random_.sample(passages, random_.choice([0, 1, 1, 1, 2])), []) + words(random_.randrange(5, 40))
+        texts.append(text)
+    return texts
+
+
+def test_near_duplicates_against_all_pairs(documents):
+    texts = _quoting(900, 14)
+    table = documents([" ".join(text) for text in texts])
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table).collect()}
+    alike = [(a, b) for b in range(900) for a in range(b) if near_duplicates.similar(texts[a], texts[b])]
+    caught = sum(found[a] == found[b] for a, b in alike)
+    assert len(alike) > 300 and caught >= 0.98 * len(alike)
+    linked = Counter(found[x] for pair in alike for x in pair)
+    assert all(found[i] == i or found[i] in linked for i in range(900))  # no class without a true pair
+
+
+def test_compared_pairs_grow_with_the_texts(documents, monkeypatch):
+    compared, counts = near_duplicates._compared, []
+    monkeypatch.setattr(near_duplicates, "_compared", lambda *args: counts.append((found := compared(*args)).count()) or found)
+    random_ = random.Random(15)
+    words = lambda n: [f"u{random_.randrange(2000)}" for _ in range(n)]
+    passage = words(100)
+    texts = [" ".join(words(15) + passage + words(15)) for _ in range(1600)]
+    for count in (400, 1600):
+        near_duplicates.near_duplicate_classes(documents(texts[:count])).count()
+    assert sum(counts[2:]) < 5 * sum(counts[:2])
+
+
+def test_one_of_each_group_stays(documents):
+    text = " ".join(f"v{i}" for i in range(50))
+    rows = [(3, text), (1, text + " more"), (1, "unlike"), (1, "unlike"), (None, "a b"), (None, "c d"), (None, None), (None, None), (5, ""), (None, text)]
+    kept = near_duplicates.drop_near_duplicates(documents(rows))
+    assert kept.columns == documents([]).columns
+    expected = [(1, text + " more"), (1, "unlike"), (None, "a b"), (None, "c d"), (None, None), (None, None), (5, "")]
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(expected, key=str)
+    assert near_duplicates.drop_near_duplicates(documents([])).count() == 0
+
+
 def test_token_files_give_back_every_text(spark, documents, tmp_path):
     texts = [*ODD, *_texts(9, 50), "the same again " * 3000, " x", "x ", "a \n b"]
     path = str(tmp_path / "files")
