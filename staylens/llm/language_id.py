@@ -191,3 +191,23 @@ def predict_language(documents: DataFrame, network: ByteNetwork) -> DataFrame:
 
     kinds = [f"`{field.name}` {field.dataType.simpleString()}" for field in documents.schema.fields]
     return documents.mapInArrow(predict, ", ".join([*kinds, "lang_pred string", "score double"]))
+
+
+def keep_known_languages(
+    documents: DataFrame, network: ByteNetwork, wanted: list[str] | None = None, lead: float = 1.2
+) -> DataFrame:
+    """The rows whose text the network takes for one of the ``wanted`` languages, by default any it has learned.
+
+    A text also goes if the network can't tell its language: if the best score isn't ``lead`` times that
+    of an even guess, or if there is no letter in it. All columns stay as they are.
+    """
+    wanted = network.languages if wanted is None else wanted
+    least = lead / len(network.languages) if len(network.languages) > 1 else 0.0
+    model = documents.sparkSession.sparkContext.broadcast(network)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            languages, scores = judge_texts(model.value, batch.column("text"))
+            yield batch.filter(pa.array(np.isin(languages, wanted) & (scores >= least)))
+
+    return documents.mapInArrow(keep, documents.schema)

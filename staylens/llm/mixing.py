@@ -16,6 +16,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
 RATIO_BINS = 4096
+TYPICAL_WORDS = 256
 
 
 def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
@@ -75,11 +76,11 @@ def take_by_targets(sized: DataFrame, targets: DataFrame, seed: int = 7, prefere
     )
     share = F.least(F.greatest(F.col("_rest") / F.greatest("source_size", F.lit(1)), F.lit(1e-12)), F.lit(1 - 1e-12))
     luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12) + 0.5) / float(1 << 52)
-    ratio = (luck / (1 - luck)) / (share / (1 - share) * (F.lit(1.0) if preference is None else preference))
+    # Rows are binned by their own odds: those of inclusion would send all of a source to one bin where next to nothing is left.
+    odds = luck / (1 - luck) / (F.lit(1.0) if preference is None else preference)
     drawn = (
         sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_ratio", ratio)
-        .withColumn("_bin", F.floor(F.col("_ratio") / (1 + F.col("_ratio")) * RATIO_BINS))
+        .withColumns({"_ratio": odds / (share / (1 - share)), "_bin": F.floor(odds / (1 + odds) * RATIO_BINS)})
     )
     # What doesn't fit into the rest of a target is passed over, and the smaller documents after it are tried again.
     tried, ranked = drawn.withColumn("_left", F.col("_rest")), None
@@ -116,14 +117,18 @@ def mix_sources(
     most: int = MOST_COPIES,
     seed: int = 7,
 ) -> DataFrame:
-    """How many words of each document a mix takes, as (doc_id, size, source_size, target, taken, copies).
+    """How many words of each document a mix takes.
+
+    Columns: doc_id, size, source_size, target, taken, copies and text_id, which is xxhash64 of the text and tells
+    rows with the same doc_id apart.
 
     ``weights`` go to the sources in code-point order, NULL last, and repeat. A size is the number
-    of words between ASCII white space; a NULL text has none. An empty table gives an empty result.
+    of words between ASCII white space; a NULL text has none. The odds of a document to be in a source's
+    sample grow with the square root of its size, as long texts teach more about context. An empty table gives an empty result.
     Sizes are stored in the checkpoint folder, so texts are read once.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
-    sized = documents.select("doc_id", "source", size.alias("size")).checkpoint()
+    sized = documents.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_id")).checkpoint()
     order = Window.orderBy(F.col("source").asc_nulls_last())
     turn = (F.row_number().over(order) - 1) % len(weights)
     sources = (
@@ -131,5 +136,15 @@ def mix_sources(
         .agg(F.sum("size").alias("source_size"))
         .withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn + 1).cast("double"))
     )
-    taken = take_by_targets(sized, source_targets(sources, share, most), seed)
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    taken = take_by_targets(sized, source_targets(sources, share, most), seed, F.sqrt(F.greatest("size", F.lit(1)) / TYPICAL_WORDS))
+    words = (F.col("copies") * F.col("size")).alias("taken")
+    return taken.select("doc_id", "size", "source_size", "target", words, "copies", "text_id")
+
+
+def mixed_documents(documents: DataFrame, **mix) -> DataFrame:
+    """The rows of ``documents`` as often as ``mix_sources`` takes them, with the same columns."""
+    taken = mix_sources(documents, **mix).groupBy("doc_id", "text_id").agg(F.max("copies").cast("int").alias("_copies"))
+    taken = taken.where("_copies > 0").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), "_copies")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
+    repeated = documents.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.select(documents.columns)

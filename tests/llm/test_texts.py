@@ -222,6 +222,12 @@ def test_language_of_held_out_texts(documents):
     right_ones = sum(found[i]["lang_pred"] == ("l" if i < 200 else "r") for i in found if i >= len(ODD))
     assert right_ones >= 57 and all(0 <= r["score"] <= 1 for r in found.values())
     assert [found[i]["lang_pred"] for i in range(4)] == ["und"] * 4
+    known = lambda *wanted: {r["doc_id"] for r in language_id.keep_known_languages(fresh, network, *wanted).collect()}
+    assert known() >= {i for i in found if i >= len(ODD)} and known().isdisjoint(range(4))
+    assert known(["l"]) == {i for i in known() if found[i]["lang_pred"] == "l"}
+    clashing = fresh.withColumnsRenamed({"kept": "score", "shard": "lang_pred"})
+    kept = language_id.keep_known_languages(clashing, network)
+    assert kept.columns == clashing.columns and {(r["score"], r["lang_pred"]) for r in kept.collect()} == {("y", "x")}
     empty = language_id.train_language_id(documents([]))
     assert {r["lang_pred"] for r in language_id.predict_language(fresh, empty).collect()} == {"und"}
 
