@@ -7,7 +7,6 @@ the documents that the previous one kept, and the folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.llm import decontamination, language_id, mixing, near_duplicates, token_files
 from staylens.llm.queries import tokenizer_path
@@ -15,18 +14,14 @@ from staylens.sources.catalog import new_work_dir
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a language, such as rows of digits; their labels aren't used to judge them."""
+    """Drops documents whose language can't be told, such as rows of digits; their labels aren't used to judge them."""
     network = language_id.train_language_id(documents.select("doc_id", "text", "lang"))
-    kinds = documents.columns
-    judged = language_id.predict_language(documents, network)
-    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*kinds)
+    return language_id.keep_known_languages(documents, network)
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of every group of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(documents)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_kept"))
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    return near_duplicates.drop_near_duplicates(documents)
 
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -36,10 +31,7 @@ def without_benchmarks(spark: SparkSession, documents: DataFrame, folder: str) -
 
 def mixed_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Brings the sources to their target weights; a document taken twice becomes two rows."""
-    taken = mixing.mix_sources(documents).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    taken = taken.withColumnRenamed("doc_id", "_id").where("_copies > 0")
-    rows = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
+    return mixing.mixed_documents(documents)
 
 
 def tokens(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
