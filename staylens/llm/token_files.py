@@ -31,13 +31,13 @@ from staylens.llm.byte_words import WordHasher, ranges, slices, text_bytes, word
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 4
-PAIRS_A_ROUND = 1024
-LEAST_COUNT = 192
+# A rule takes as much space as three ids. Going on to pairs that only just save space makes files 2% smaller.
+ROUNDS = 6
+PAIRS_A_ROUND = 8192
+LEAST_COUNT = 16
 _TABLE_BITS = 20
 _LONGEST_KEPT = 12
 _SPACE = np.arange(256) == 32
-_SPACE_RUN = re.compile(r"\s ")
 
 FILE_SCHEMA = (
     "shard int, block int, start bigint, doc_ids array<bigint>, n_tokens array<bigint>, first_rule bigint, "
@@ -58,7 +58,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        markers = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.irregular = re.compile("|".join([r"^ | \Z|\s ", *markers]))
         size = self.tokenizer.get_vocab_size()
         self.spaced = np.zeros(size, bool)  # ids that start with a space
         self.spaced[[id for token, id in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
@@ -73,8 +74,8 @@ class PieceEncoder:
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each followed by ``end_id``; number of ids of each text)."""
         strings = [text or "" for text in texts.to_pylist()]
-        # Texts with white space before a space, or with a space at an end, are encoded as a whole.
-        whole = np.array([x[:1] == " " or x[-1:] == " " or _SPACE_RUN.search(x) is not None for x in strings], bool)
+        # Texts with white space before a space, a space at an end or a special token's name are encoded as a whole.
+        whole = np.array([self.irregular.search(x) is not None for x in strings], bool)
         data, offsets = text_bytes(pc.if_else(pa.array(whole), "", texts))
         start, end, first = word_spans(data, offsets, _SPACE)
         keys = self.hasher.words(data, start, end)

@@ -2,11 +2,13 @@
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from staylens.llm import decontamination, language_id, near_duplicates, nearest_vectors, token_files
 from staylens.llm.line_runs import drop_common_lines
@@ -187,8 +189,8 @@ def test_token_files_give_back_every_text(spark, documents, tmp_path):
     texts = [*ODD, *_texts(9, 50), "the same again " * 3000, " x", "x ", "a \n b"]
     path = str(tmp_path / "files")
     token_files.write_token_files(documents(texts).repartition(3), tokenizer_path(), path, block_tokens=2000)
-    encoder = token_files.PieceEncoder(tokenizer_path())
-    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
     for row in spark.read.parquet(path).collect():
         block = token_files.Block(row["first_rule"], row["rules"], row["lengths"], row["symbols"])
         at = 0
@@ -197,7 +199,8 @@ def test_token_files_give_back_every_text(spark, documents, tmp_path):
             at += count
     index = sorted(map(tuple, token_files.token_file_index(spark, path).collect()))
     starts = np.cumsum([0, *map(len, expected)]).tolist()
-    assert [row[:3] for row in index] == [(i, starts[i], len(ids)) for i, ids in enumerate(expected)]
+    checksums = [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in expected]
+    assert [row[:4] for row in index] == [(i, starts[i], len(ids), checksums[i]) for i, ids in enumerate(expected)]
     token_files.write_token_files(documents([]), tokenizer_path(), path + "-none")
     assert token_files.token_file_index(spark, path + "-none").count() == 0
 
