@@ -98,13 +98,13 @@ def _rank_first(df: DataFrame, part: str, score: Column, nulls_first: bool) -> D
     return ranked.drop("_rk")
 
 
-def best_listing_type(fact: DataFrame, prop: DataFrame, k: int = 5) -> DataFrame:
+def best_listing_type(fact: DataFrame, k: int = 5) -> DataFrame:
     """Within the top-k districts, the combinations with the most stays, then best revenue per guest.
 
-    As originally published, the column named ``revenue`` holds the guest
-    count; see ``best_listing_type_corrected`` for the intended output.
+    ``fact`` also holds the property attributes, here and in the next three functions.
+    As originally published, the column named ``revenue`` holds the guest count; see ``best_listing_type_corrected`` for the intended output.
     """
-    rows = _in_top_districts(fact, k).join(prop, "property_hash_key", "inner")
+    rows = _in_top_districts(fact, k)
     stats = _combination_stats(rows).withColumn(
         "revenue_per_person", F.try_divide(F.col("revenue"), F.col("accommodates"))
     )
@@ -120,11 +120,11 @@ def best_listing_type(fact: DataFrame, prop: DataFrame, k: int = 5) -> DataFrame
     )
 
 
-def best_listing_type_corrected(fact: DataFrame, prop: DataFrame, k: int = 5) -> DataFrame:
+def best_listing_type_corrected(fact: DataFrame, k: int = 5) -> DataFrame:
     """Top-k districts by revenue per active listing-month; there, the combinations with the
     greatest highest stay and then the greatest revenue per guest (ties kept, NULL never greatest)."""
     active = fact.where(F.col("has_availability"))
-    rows = _in_top_districts(active, k).join(prop, "property_hash_key", "inner")
+    rows = _in_top_districts(active, k)
     stats = _combination_stats(rows).withColumn(
         "revenue_per_person", F.try_divide(F.col("revenue"), F.col("accommodates"))
     )
@@ -139,9 +139,9 @@ def best_listing_type_corrected(fact: DataFrame, prop: DataFrame, k: int = 5) ->
     )
 
 
-def listing_type_stay_ranking(fact: DataFrame, prop: DataFrame, k: int = 5) -> DataFrame:
+def listing_type_stay_ranking(fact: DataFrame, k: int = 5) -> DataFrame:
     """Every combination of the top-k districts with its highest stay and rank (NULL ranks first)."""
-    rows = _in_top_districts(fact, k).join(prop, "property_hash_key", "inner")
+    rows = _in_top_districts(fact, k)
     stats = _combination_stats(rows)
     w = Window.partitionBy("listing_neighbourhood").orderBy(F.col("highest_stay").desc_nulls_first())
     return stats.select(
@@ -152,12 +152,9 @@ def listing_type_stay_ranking(fact: DataFrame, prop: DataFrame, k: int = 5) -> D
     )
 
 
-def top_neighbourhood_listings(fact: DataFrame, prop: DataFrame, k: int = 5) -> DataFrame:
+def top_neighbourhood_listings(fact: DataFrame, k: int = 5) -> DataFrame:
     """All fact rows of the top-k districts with their property attributes."""
-    rows = expand_copies(_in_top_districts(fact, k))
-    return rows.join(prop, "property_hash_key", "inner").select(
-        *[c for c in fact.columns if c != COPIES], *PROPERTY_ATTRIBUTES
-    )
+    return expand_copies(_in_top_districts(fact, k)).select(*[c for c in fact.columns if c != COPIES])
 
 
 # Host portfolios ------------------------------------------------------------
@@ -446,11 +443,12 @@ def host_home_lga_share(stage: DataFrame, geo: DataFrame) -> DataFrame:
     everything is joins and distinct projections, so no host's listings are
     ever gathered into one array.
     """
-    # Months repeat the same places, so they are dropped before any join on the host.
+    # Months repeat the same places, so they are dropped before any join on the host, and the rest is stored.
     rows = (
         stage.where(F.col("host_id").isNotNull() & F.col("listing_id").isNotNull())
         .select("host_id", "listing_id", "host_neighbourhood", "listing_neighbourhood")
         .distinct()
+        .checkpoint()
     )
     qualifying = (
         rows.groupBy("host_id")

@@ -20,7 +20,11 @@ from staylens.schemas import PROPERTY_ATTRIBUTES
 from staylens.sources.catalog import layer_namespaces, replace_table, store
 from staylens.sources.files import read_reference_csv
 
-MARTS = ("dm_listing_neighbourhood", "dm_property_type", "dm_host_neighbourhood")
+# The first three are published by every refresh, the others by jobs of their own.
+MARTS = (
+    "dm_listing_neighbourhood", "dm_property_type", "dm_host_neighbourhood",
+    "dm_listing_neighbourhood_corrected", "dm_host_neighbourhood_corrected", "dm_kpi_subtotals", "dm_booked_stays",
+)
 
 
 def _counts(spark: SparkSession, tables: dict) -> DataFrame:
@@ -153,8 +157,18 @@ def refresh_listings(spark: SparkSession, listing_rows: DataFrame, root: str, pr
     return _counts(spark, tables)
 
 
+def publish_mart(mart: DataFrame, name: str, root: str, prefix: str = "") -> DataFrame:
+    """Stores a mart under its name, replacing earlier contents, and returns the stored rows in its order."""
+    if name not in MARTS:
+        raise ValueError(f"{name} is not the name of a mart; choose one of {', '.join(MARTS)}")
+    datamart = layer_namespaces(mart.sparkSession, root, prefix)["datamart"]
+    # A mart has a row for each group and month, so one file holds it and keeps its order.
+    replace_table(mart.coalesce(1), f"{datamart}.{name}")
+    return mart.sparkSession.table(f"{datamart}.{name}")
+
+
 def read_mart(spark: SparkSession, root: str, name: str = MARTS[0]) -> DataFrame:
-    """A mart as the latest refresh under ``root`` published it, in any later session."""
+    """A mart as it was last published under ``root``, in any later session."""
     if name not in MARTS:
         raise ValueError(f"{name} is not a published mart; choose one of {', '.join(MARTS)}")
     return spark.read.parquet(f"{root}/datamart/{name}")

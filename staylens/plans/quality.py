@@ -141,7 +141,7 @@ def listing_month_versions(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        (F.count_distinct("price") >= 2).alias("price_changed"),
+        F.coalesce(F.min("price") < F.max("price"), F.lit(False)).alias("price_changed"),
     )
     return g.where(F.col("versions") >= 2)
 
@@ -150,7 +150,7 @@ def listing_month_versions_detail(rows: DataFrame) -> DataFrame:
     """Every version of the listing-months that ``listing_month_versions`` counts, with the columns that changed.
 
     A version is compared with the one first loaded before it. Versions first loaded at the same time
-    share a number and are compared with the same predecessor.
+    share a number and predecessors; of several predecessors, a column counts that differs from any.
     """
     content = LISTING_SOURCE_COLUMNS[1:]
     month = ["listing_id", "month_year"]
@@ -161,15 +161,20 @@ def listing_month_versions_detail(rows: DataFrame) -> DataFrame:
     )
     all_versions = Window.partitionBy(*month)
     by_load = all_versions.orderBy(F.unix_micros("first_loaded_at"))
-    before = F.last(F.struct(*content)).over(by_load.rangeBetween(Window.unboundedPreceding, -1))
-    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in content]))
+    earlier = F.collect_list(F.struct("first_loaded_at", *content)).over(by_load.rangeBetween(Window.unboundedPreceding, -1))
+    latest = F.filter("_earlier", lambda x: x["first_loaded_at"] == F.array_max(F.transform("_earlier", lambda y: y["first_loaded_at"])))
+
+    def changed(name: str) -> Column:
+        return F.when(F.exists("_before", lambda x: ~x[name].eqNullSafe(F.col(name))), F.lit(name))
+
     return (
         versions.withColumn("_versions", F.count("*").over(all_versions))
         .withColumn("version", F.rank().over(by_load).cast("bigint"))
         .withColumn("is_current", F.col("last_loaded_at") == F.max("last_loaded_at").over(all_versions))
-        .withColumn("_before", before)
         .where(F.col("_versions") >= 2)
-        .withColumn("changed_columns", F.when(F.col("version") == 1, F.array().cast("array<string>")).otherwise(changed))
+        .withColumn("_earlier", earlier)
+        .withColumn("_before", latest)
+        .withColumn("changed_columns", F.array_compact(F.array(*map(changed, content))))
         .select(*month, "version", "first_loaded_at", "last_loaded_at", "deliveries", "is_current", "changed_columns", *content)
     )
 

@@ -14,7 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import file_month
-from staylens.plans import analyses, audits, deliveries, history, market, marts, models, pipeline, quality, staging, star
+from staylens.plans import (
+    analyses,
+    audits,
+    bookings,
+    deliveries,
+    history,
+    market,
+    marts,
+    models,
+    patterns,
+    pipeline,
+    quality,
+    staging,
+    star,
+    summaries,
+)
 from staylens.schemas import PROPERTY_ATTRIBUTES
 from staylens.sources import catalog, files
 from staylens.sources.tables import Inputs
@@ -57,10 +72,6 @@ def _fact_corrected(spark: SparkSession, root: str, extra: tuple = ()) -> DataFr
     return star.fact_listing_corrected(_stage(spark, root), _codes(spark, root), extra)
 
 
-def _prop(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_property(_stage(spark, root))
-
-
 # Staging and star schema -----------------------------------------------------
 
 
@@ -107,7 +118,7 @@ def dim_host(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_property(spark: SparkSession, root: str) -> DataFrame:
-    return _prop(spark, root)
+    return star.dim_property(_stage(spark, root))
 
 
 def fact_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +132,15 @@ def fact_listing_corrected(spark: SparkSession, root: str) -> DataFrame:
     return _fact_corrected(spark, root)
 
 
+def _refresh_root(spark: SparkSession) -> str:
+    """The folder that every job publishes to, so that it replaces what the last one left."""
+    return pipeline.warehouse_root(os.path.join(catalog.shared_dir(spark), "staylens"))
+
+
+def _published(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
+    return pipeline.publish_mart(mart, name, _refresh_root(spark), REFRESH_PREFIX)
+
+
 # District marts ----------------------------------------------------------------
 
 
@@ -141,11 +161,13 @@ def neighbourhood_inactive_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dm_listing_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dm_listing_neighbourhood(_fact(spark, root))
+    """Publishes the mart and returns it as stored; so do the other dm_ queries."""
+    return _published(spark, marts.dm_listing_neighbourhood(_fact(spark, root)), "dm_listing_neighbourhood")
 
 
 def dm_listing_neighbourhood_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dm_listing_neighbourhood(_fact_corrected(spark, root), with_active_rate=True)
+    mart = marts.dm_listing_neighbourhood(_fact_corrected(spark, root), with_active_rate=True)
+    return _published(spark, mart, "dm_listing_neighbourhood_corrected")
 
 
 # Property marts ----------------------------------------------------------------
@@ -168,21 +190,22 @@ def property_inactive_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dm_property_type_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dm_property_type_corrected(_fact_corrected(spark, root, extra=PROPERTY_COLUMNS))
+    mart = marts.dm_property_type_corrected(_fact_corrected(spark, root, extra=PROPERTY_COLUMNS))
+    return _published(spark, mart, "dm_property_type")
 
 
 # Host mart -----------------------------------------------------------------------
 
 
 def dm_host_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dm_host_neighbourhood(
-        _fact(spark, root, extra=("host_neighbourhood",)), star.dim_host(_stage(spark, root)), _geo(spark, root)
-    )
+    fact = _fact(spark, root, extra=("host_neighbourhood",))
+    mart = marts.dm_host_neighbourhood(fact, star.dim_host(_stage(spark, root)), _geo(spark, root))
+    return _published(spark, mart, "dm_host_neighbourhood")
 
 
 def dm_host_neighbourhood_corrected(spark: SparkSession, root: str) -> DataFrame:
     fact = _fact_corrected(spark, root, extra=("host_neighbourhood",))
-    return marts.dm_host_neighbourhood_corrected(fact, _geo(spark, root))
+    return _published(spark, marts.dm_host_neighbourhood_corrected(fact, _geo(spark, root)), "dm_host_neighbourhood_corrected")
 
 
 # Analyses ------------------------------------------------------------------------
@@ -205,19 +228,19 @@ def neighbourhood_revenue_ranking_corrected(spark: SparkSession, root: str, anch
 
 
 def best_listing_type(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return analyses.best_listing_type(_fact(spark, root), _prop(spark, root), k)
+    return analyses.best_listing_type(_fact(spark, root, extra=PROPERTY_COLUMNS), k)
 
 
 def best_listing_type_corrected(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return analyses.best_listing_type_corrected(_fact_corrected(spark, root), _prop(spark, root), k)
+    return analyses.best_listing_type_corrected(_fact_corrected(spark, root, extra=PROPERTY_COLUMNS), k)
 
 
 def listing_type_stay_ranking(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return analyses.listing_type_stay_ranking(_fact(spark, root), _prop(spark, root), k)
+    return analyses.listing_type_stay_ranking(_fact(spark, root, extra=PROPERTY_COLUMNS), k)
 
 
 def top_neighbourhood_listings(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return analyses.top_neighbourhood_listings(_fact(spark, root), _prop(spark, root), k)
+    return analyses.top_neighbourhood_listings(_fact(spark, root, extra=PROPERTY_COLUMNS), k)
 
 
 def host_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -428,6 +451,55 @@ def listing_month_versions_detail(spark: SparkSession, root: str) -> DataFrame:
     return quality.listing_month_versions_detail(Inputs(spark, root).listing_rows)
 
 
+# Bookings and patterns -------------------------------------------------------------
+
+
+def booking_terms(spark: SparkSession, root: str) -> DataFrame:
+    merged = _merged(spark, root, extra=("host_name",))
+    return bookings.booking_terms(Inputs(spark, root).bookings, merged, history.host_history(merged))
+
+
+def double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.double_bookings(Inputs(spark, root).bookings)
+
+
+def dm_booked_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the mart and sets bookings with an impossible number of nights aside."""
+    booked = Inputs(spark, root).bookings
+    catalog.store(bookings.unusable_bookings(booked), os.path.join(_refresh_root(spark), "staging", "unusable_bookings"))
+    return _published(spark, bookings.dm_booked_stays(booked, _merged(spark, root)), "dm_booked_stays")
+
+
+def suburb_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return bookings.suburb_name_suggestions(t.bookings, t.listing_rows, t.lga_suburbs)
+
+
+def rolling_distinct_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Summarises the monthly deliveries, then adds the late ones, and answers from the stored summaries."""
+    rows, table = Inputs(spark, root).listing_rows, os.path.join(catalog.new_work_dir(spark, "hosts"), "host_summaries")
+    late = F.coalesce(F.col("source_file").contains("/late/"), F.lit(False))
+    summaries.add_host_summaries(history.staged_rows_with_load(rows.where(~late)), table, 0)
+    summaries.add_host_summaries(history.staged_rows_with_load(rows.where(late)), table, 1)
+    return summaries.rolling_distinct_hosts(spark, table)
+
+
+def dm_kpi_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, marts.dm_kpi_subtotals(_merged(spark, root)), "dm_kpi_subtotals")
+
+
+def unbeaten_listing_types(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.unbeaten_listing_types(_merged(spark, root))
+
+
+def districts_held_together(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.districts_held_together(_stage(spark, root))
+
+
+def lasting_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.lasting_level_shifts(_merged(spark, root))
+
+
 # Deliveries ------------------------------------------------------------------------
 
 
@@ -452,11 +524,6 @@ def landed_file_routing(spark: SparkSession, root: str) -> DataFrame:
     return files.route_landed_files(Inputs(spark, root).landed_files)
 
 
-def _refresh_root(spark: SparkSession) -> str:
-    """The folder that every refresh publishes to, so that it replaces what the last one left."""
-    return pipeline.warehouse_root(os.path.join(catalog.shared_dir(spark), "staylens"))
-
-
 def refresh_reference_data(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return pipeline.refresh_reference_data(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,23 +50,18 @@ def route_landed_files(files: DataFrame) -> DataFrame:
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` with its size and modification time, without reading contents.
 
-    ``root`` is an absolute path or URI; paths are relative to it. Names that start with ``_`` or ``.`` are
-    files in the making to Spark, and aren't listed.
+    ``root`` is an absolute path or URI; paths are relative to it. The file system is asked directly, as
+    Spark's readers pass over names that start with ``_`` or ``.``.
     """
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    # The listing may spell the scheme differently from the caller, so only the folders are compared.
-    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-    folder = re.sub(scheme, "", root).rstrip("/")
-    return listed.select(
-        F.substring(F.regexp_replace("path", scheme, ""), len(folder) + 2, 1 << 30).alias("path"),
-        F.col("length").alias("bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    top = system.makeQualified(folder).toUri().getPath().rstrip("/")
+    found, rows = system.listFiles(folder, True), []
+    while found.hasNext():
+        status = found.next()
+        rows.append((status.getPath().toUri().getPath()[len(top) + 1 :], status.getLen(), status.getModificationTime()))
+    listed = spark.createDataFrame(rows, "path string, bytes bigint, modified bigint")
+    return listed.select("path", "bytes", F.timestamp_millis("modified").alias("modified_at"))
 
 
 def csv_scan(spark: SparkSession, root: str, folder: str, pattern: str, columns: list, multiline: bool = True) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A data folder holds one Parquet dataset per input: ``listing_rows`` (listing
 rows as delivered, with their source file and landing time), ``lga_codes``,
-``lga_suburbs``, ``census_population``, ``census_medians`` and
-``landed_files``. Reads are lazy, so Spark prunes columns and pushes filters
+``lga_suburbs``, ``census_population``, ``census_medians``,
+``landed_files`` and ``bookings``. Reads are lazy, so Spark prunes columns and pushes filters
 into each scan.
 """
 
@@ -20,6 +20,7 @@ INPUT_TABLES = (
     "census_population",
     "census_medians",
     "landed_files",
+    "bookings",
 )
 
 

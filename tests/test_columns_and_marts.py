@@ -15,7 +15,7 @@ from staylens.functions.columns import (
     surrogate_key,
 )
 from staylens.operators.series import change_from_previous_present
-from staylens.plans import marts, star
+from staylens.plans import marts, quality, star
 
 
 def test_null_tokens_become_null_and_other_text_is_kept(spark):
@@ -150,3 +150,19 @@ def test_property_marts_by_hand(spark):
     assert prices == [(JANUARY, 50.0, 100.0, 75.0, 75.0, 90.0, 500.0), (FEBRUARY, 40.0, 80.0, 60.0, 60.0, None, 1200.0)]
     changes = {r["month_year"]: r["percentage_change_for_active_listing"] for r in marts.property_active_change(fact).collect()}
     assert changes[FEBRUARY] == 50.0
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_versions_are_compared_with_all_tied_predecessors(spark, small, order):
+    row = spark.read.parquet(f"{small}/listing_rows.parquet").limit(1).collect()[0].asDict()
+    changes = [(1, {}), (2, {"price": 5.0}), (2, {"room_type": "other"}), (3, {"price": 5.0, "room_type": "other"}), (4, {})]
+    rows = [row | {"price": 1.0, "room_type": "one", "accommodates": n, "loaded_at": dt.datetime(2024, 6, n)} | new for n, new in changes]
+    schema = spark.read.parquet(f"{small}/listing_rows.parquet").schema
+    found = quality.listing_month_versions_detail(spark.createDataFrame(rows[::order], schema)).orderBy("first_loaded_at", "price")
+    assert [(r["version"], r["changed_columns"]) for r in found.collect()] == [
+        (1, []),
+        (2, ["room_type", "accommodates"]),
+        (2, ["accommodates", "price"]),
+        (4, ["room_type", "accommodates", "price"]),
+        (5, ["room_type", "accommodates", "price"]),
+    ]

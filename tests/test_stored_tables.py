@@ -116,3 +116,21 @@ def test_queries_take_parameters(spark, small):
     early = q.neighbourhood_revenue_ranking(spark, small, anchor=date(2000, 1, 1)).count()
     assert early >= q.neighbourhood_revenue_ranking(spark, small, anchor=date(2026, 1, 1)).count()
     assert {r.position for r in q.top_hosts_by_revenue(spark, small, k=1).collect()} == {1}
+
+
+@pytest.mark.parametrize("name", ["dm_listing_neighbourhood", "dm_host_neighbourhood", "dm_property_type_corrected", "dm_kpi_subtotals", "dm_booked_stays"])
+def test_a_mart_query_publishes_its_mart(spark, small, name):
+    returned = getattr(q, name)(spark, small)
+    published = spark.table(f"{q.REFRESH_PREFIX}datamart.{name.removesuffix('_corrected')}")
+    assert returned.count() > 0 and published.exceptAll(returned).count() == returned.exceptAll(published).count() == 0
+    months = [r["month_year"] for r in returned.collect()] if name == "dm_listing_neighbourhood" else []
+    assert months == sorted(months)  # the stored mart keeps its order
+
+
+def test_manifest_lists_hidden_names(spark, tmp_path):
+    for path in ("a/_b.csv", "a/.c", "_d/e f%20.txt", "g"):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text("é")
+    found = files.file_manifest(spark, str(tmp_path))
+    assert {(r["path"], r["bytes"]) for r in found.collect()} == {("a/_b.csv", 2), ("a/.c", 2), ("_d/e f%20.txt", 2), ("g", 2)}
+    assert files.file_manifest(spark, f"file://{tmp_path}/a").count() == 2
