@@ -58,8 +58,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        markers = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.irregular = re.compile("|".join([r"^ | \Z|\s ", *markers]))
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.irregular = [*special, *(space + " " for space in map(chr, range(0x3001)) if space.isspace())]
         size = self.tokenizer.get_vocab_size()
         self.spaced = np.zeros(size, bool)  # ids that start with a space
         self.spaced[[id for token, id in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
@@ -75,7 +75,7 @@ class PieceEncoder:
         """(ids of all texts, each followed by ``end_id``; number of ids of each text)."""
         strings = [text or "" for text in texts.to_pylist()]
         # Texts with white space before a space, a space at an end or a special token's name are encoded as a whole.
-        whole = np.array([self.irregular.search(x) is not None for x in strings], bool)
+        whole = np.array([x[:1] == " " or x[-1:] == " " or any(part in x for part in self.irregular) for x in strings], bool)
         data, offsets = text_bytes(pc.if_else(pa.array(whole), "", texts))
         start, end, first = word_spans(data, offsets, _SPACE)
         keys = self.hasher.words(data, start, end)
