@@ -102,7 +102,7 @@ def best_listing_type(fact: DataFrame, k: int = 5) -> DataFrame:
     """Within the top-k districts, the combinations with the most stays, then best revenue per guest.
 
     ``fact`` also holds the property attributes, here and in the next three functions.
-    As originally published, the column named ``revenue`` holds the guest count; see ``best_listing_type_corrected`` for the intended output.
+    The column named ``revenue`` holds the guest count; ``best_listing_type_corrected`` has both.
     """
     rows = _in_top_districts(fact, k)
     stats = _combination_stats(rows).withColumn(
@@ -292,7 +292,7 @@ def single_listing_host_locations(
     fact: DataFrame, geo: DataFrame, medians_dim: DataFrame
 ) -> DataFrame:
     """District of each single-row host, repeated per suburb named like the district and per
-    census row of that suburb's district, as originally listed."""
+    census row of that suburb's district."""
     counted = _single_row_hosts_by_district(fact, F.sum(copies(fact)).alias(COPIES))
     rows = expand_copies(counted).select("host_id", "listing_neighbourhood")
     suburbs = geo.where(F.col("suburb_name").isNotNull()).select(

@@ -88,7 +88,7 @@ def _fact_columns(listing_lga_code) -> list:
 
 
 def fact_listing(stage: DataFrame, geo: DataFrame, extra: tuple = ()) -> DataFrame:
-    """The listing fact as the original pipeline builds it.
+    """The listing fact in its default form.
 
     Staged rows are left-joined to the suburb-grain geography on district
     name, so a listing repeats once per suburb of its district; unmatched rows
