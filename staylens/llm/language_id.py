@@ -194,7 +194,7 @@ def predict_language(documents: DataFrame, network: ByteNetwork) -> DataFrame:
 
 
 def keep_known_languages(
-    documents: DataFrame, network: ByteNetwork, wanted: list[str] | None = None, lead: float = 1.2
+    documents: DataFrame, network: ByteNetwork, wanted: list[str] | None = None, lead: float = 1.05
 ) -> DataFrame:
     """The rows whose text the network takes for one of the ``wanted`` languages, by default any it has learned.
 
