@@ -1,4 +1,4 @@
-"""Key audits: declared primary and foreign keys are reported against the data, never enforced.
+"""Key audits: declared primary and foreign keys are reported against the data, never enforced, and real keys are found.
 
 Every count is an aggregation over the key column (or an anti-join against
 the distinct target keys), so the audits scale with the tables. A fact in
@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.unique_sets import smallest_keys
 from staylens.plans.star import copies
 from staylens.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 
@@ -60,3 +61,16 @@ def audit_foreign_keys(fact: DataFrame, dims: dict) -> DataFrame:
         DataFrame.unionByName,
         [foreign_key_report(fact, col, dims[t], t, tc) for col, t, tc in FOREIGN_KEYS],
     )
+
+
+def discover_keys(tables: dict, max_columns: int = 3) -> DataFrame:
+    """The smallest column sets that identify a row in each of ``tables`` ({name: DataFrame}).
+
+    Exact repeats count as one row and NULL equals NULL. Needs a checkpoint folder, as every table is read many times.
+    """
+    found = []
+    for name, table in tables.items():
+        rows = table.distinct().checkpoint()
+        nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in rows.columns]).first()
+        found += [(name, key, any(nulls[c] for c in key)) for key in smallest_keys(rows, max_columns)]
+    return rows.sparkSession.createDataFrame(found, "table_name string, key_columns array<string>, has_nulls boolean")

@@ -19,6 +19,7 @@ from staylens.plans import (
     audits,
     bookings,
     deliveries,
+    erasure,
     history,
     market,
     marts,
@@ -508,6 +509,16 @@ def monthly_delivery_run(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.monthly_delivery_run(spark, Inputs(spark, root).listing_rows, _codes(spark, root), target)
 
 
+def erase_hosts(spark: SparkSession, root: str, host_ids: list | None = None) -> DataFrame:
+    """Builds the stored listing tables and erases hosts from them, by default the one with the most rows."""
+    rows, codes, target = Inputs(spark, root).listing_rows, _codes(spark, root), catalog.new_work_dir(spark, "erasure")
+    if host_ids is None:
+        known = rows.where(F.col("host_id").isNotNull()).groupBy("host_id").count()
+        host_ids = [r.host_id for r in known.orderBy(F.desc("count"), "host_id").limit(1).collect()]
+    erasure.build_tables(rows, codes, target)
+    return erasure.erase_hosts(spark, codes, target, host_ids)
+
+
 def late_file_restatement(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.late_file_restatement(Inputs(spark, root).listing_rows)
 
@@ -600,3 +611,9 @@ def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     tables = _star_tables(spark, root)
     return audits.audit_foreign_keys(tables.pop("fact_listing"), tables)
+
+
+def discover_keys(spark: SparkSession, root: str, max_columns: int = 3) -> DataFrame:
+    t = Inputs(spark, root)
+    tables = {name: getattr(t, name) for name in ("listing_rows", "bookings", "landed_files")}
+    return audits.discover_keys(tables | {"dim_lga_suburb": _geo(spark, root)}, max_columns)

@@ -53,6 +53,12 @@ def store(df: DataFrame, path: str, partition_by: list | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end; Spark marks it when the last file is in place."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def replace_table(df: DataFrame, name: str, partition_by: list | None = None) -> None:
     """Stores ``df`` as table ``name`` (database.table), replacing earlier contents.
 
