@@ -66,11 +66,10 @@ def audit_foreign_keys(fact: DataFrame, dims: dict) -> DataFrame:
 def discover_keys(tables: dict, max_columns: int = 3) -> DataFrame:
     """The smallest column sets that identify a row in each of ``tables`` ({name: DataFrame}).
 
-    Exact repeats count as one row and NULL equals NULL. Needs a checkpoint folder, as every table is read many times.
+    Exact repeats count as one row and NULL equals NULL. Every table is read several times.
     """
     found = []
-    for name, table in tables.items():
-        rows = table.distinct().checkpoint()
+    for name, rows in tables.items():
         nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in rows.columns]).first()
         found += [(name, key, any(nulls[c] for c in key)) for key in smallest_keys(rows, max_columns)]
     return rows.sparkSession.createDataFrame(found, "table_name string, key_columns array<string>, has_nulls boolean")

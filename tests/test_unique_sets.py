@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from staylens.operators import unique_sets
 from staylens.operators.unique_sets import smallest_keys
 from staylens.plans.audits import discover_keys
 
@@ -36,3 +37,14 @@ def test_repeated_rows_and_nulls(spark):
     same = spark.createDataFrame([(1, 1, 1, 1), (1, 1, 1, 2), (1, 1, 2, 1), (1, 2, 1, 1), (2, 1, 1, 1)], "a int, b int, c int, d int")
     found = discover_keys({"crossed": crossed, "one_row": one_row, "same": same}).collect()
     assert [tuple(r) for r in found] == [("crossed", ["a", "b"], True), ("one_row", ["a"], False), ("one_row", ["b"], True)]
+
+
+def test_few_sets_are_tested_on_all_rows(spark, monkeypatch):
+    tested, repeated = [], unique_sets._repeated
+    monkeypatch.setattr(unique_sets, "_repeated", lambda rows, sets: tested.extend(sets) or repeated(rows, sets))
+    made_up = random.Random(3)
+    names = "abcdefghij"
+    rows = list({tuple(made_up.randrange(top) for top in (2, 2, 3, 3, 4, 5, 6, 8)) + (i // 40, i % 40) for i in range(4000)})
+    table = spark.createDataFrame(rows + rows[:50], ", ".join(f"{n} int" for n in names))
+    assert smallest_keys(table, 3, compared=2000) == all_smallest_keys(names, rows, 3) == [["i", "j"]]
+    assert len(tested) < 20  # of 175
