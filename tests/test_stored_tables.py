@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens import queries as q
+from staylens.operators.latest import latest_per_key
 from staylens.plans import history, pipeline, staging, star
 from staylens.schemas import CENSUS_MEDIAN_COLUMNS, CENSUS_POPULATION_COLUMNS
 from staylens.sources import files
@@ -134,3 +135,11 @@ def test_manifest_lists_hidden_names(spark, tmp_path):
     found = files.file_manifest(spark, str(tmp_path))
     assert {(r["path"], r["bytes"]) for r in found.collect()} == {("a/_b.csv", 2), ("a/.c", 2), ("_d/e f%20.txt", 2), ("g", 2)}
     assert files.file_manifest(spark, f"file://{tmp_path}/a").count() == 2
+
+
+def test_versions_are_dealt_by_key_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, None), (None, 3, "c"), (None, 1, "d")], "k int, at int, v string")
+    latest = latest_per_key(rows, ["k"], "at")
+    assert sorted(map(tuple, latest.collect()), key=str) == [(1, 2, "b"), (2, 1, None), (None, 3, "c")]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("Exchange hashpartitioning") :]
