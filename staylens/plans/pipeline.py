@@ -162,8 +162,9 @@ def publish_mart(mart: DataFrame, name: str, root: str, prefix: str = "") -> Dat
     if name not in MARTS:
         raise ValueError(f"{name} is not the name of a mart; choose one of {', '.join(MARTS)}")
     datamart = layer_namespaces(mart.sparkSession, root, prefix)["datamart"]
-    # A mart has a row for each group and month, so one file holds it and keeps its order.
-    replace_table(mart.coalesce(1), f"{datamart}.{name}")
+    # A mart has a row for each group and month, so one file holds it and keeps its order. Its rows
+    # are stored first, as one task would compute them all otherwise.
+    replace_table(mart.checkpoint().coalesce(1), f"{datamart}.{name}")
     return mart.sparkSession.table(f"{datamart}.{name}")
 
 

@@ -8,6 +8,7 @@ import shutil
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from staylens import queries as q
@@ -137,6 +138,14 @@ def test_manifest_lists_hidden_names(spark, tmp_path):
     assert files.file_manifest(spark, f"file://{tmp_path}/a").count() == 2
 
 
+def test_many_tasks_compute_a_mart_and_its_order_stays(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    mart = spark.range(0, 100, 1, 4).select("id", task("id").alias("task"))
+    stored = pipeline.publish_mart(mart, pipeline.MARTS[0], str(tmp_path), "many_tasks_").collect()
+    assert [r["id"] for r in stored] == list(range(100))
+    assert len({r["task"] for r in stored}) == 4
+
+
 def test_versions_are_dealt_by_key_before_they_are_sorted(spark):
     rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, None), (None, 3, "c"), (None, 1, "d")], "k int, at int, v string")
     latest = latest_per_key(rows, ["k"], "at")
