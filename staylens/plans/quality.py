@@ -136,7 +136,8 @@ def listing_month_versions(rows: DataFrame) -> DataFrame:
         "loaded_at",
     )
     content = F.struct(*[F.col(c) for c in LISTING_SOURCE_COLUMNS])
-    g = typed.groupBy("listing_id", "month_year").agg(
+    # Dealt by key first, so that counting the distinct versions doesn't shuffle the rows again.
+    g = typed.repartition("listing_id", "month_year").groupBy("listing_id", "month_year").agg(
         F.count_distinct(content).alias("versions"),
         F.count(F.lit(1)).alias("deliveries"),
         F.min("loaded_at").alias("first_loaded_at"),
