@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from datetime import date, datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,11 +48,13 @@ def apply_delivery(spark: SparkSession, rows: DataFrame, codes: DataFrame, numbe
 
     The three tables lie under ``target``. A delivery that was stopped midway is repaired by running it again.
     """
-    quarantined, clean = quality.quarantine_listing_rows(delivered_in(rows, number), codes)
+    flagged = quality.flagged_deliveries(delivered_in(rows, number), codes).persist(StorageLevel.DISK_ONLY)
+    quarantined, clean = quality.split_flagged(flagged)
     store_changes(quarantined, os.path.join(target, QUARANTINED), "month_year", number)
     current = latest_per_key(clean.select(*MERGED_COLUMNS), LISTING_MONTH, "loaded_at")
     table = os.path.join(target, LISTING_MONTHS)
     store_changes(current, table, "month_year", number)
+    flagged.unpersist()
     refresh_district_months(spark, number, table, os.path.join(target, DISTRICT_MONTHS))
 
 

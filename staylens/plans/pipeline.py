@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,9 +181,12 @@ def quarantine_listings(listing_rows: DataFrame, codes: DataFrame, root: str) ->
 
     Returns the quarantined rows, one for each rule that a row breaks.
     """
-    quarantined, clean = quality.quarantine_listing_rows(listing_rows, codes)
+    flagged = quality.flagged_deliveries(listing_rows, codes).persist(StorageLevel.DISK_ONLY)
+    quarantined, clean = quality.split_flagged(flagged)
     store(by_month(clean), os.path.join(root, "clean_listings"), ["month_year"])
-    return store(quarantined, os.path.join(root, "quarantined_rows"))
+    stored = store(quarantined, os.path.join(root, "quarantined_rows"))
+    flagged.unpersist()
+    return stored
 
 
 def new_fact_months(listing_rows: DataFrame, since) -> list:

@@ -91,40 +91,28 @@ def checked_deliveries(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return flagged.withColumn("_broken", F.greatest(*[F.col(r) for r in ROW_RULES])).drop(*ROW_RULES)
 
 
+def flagged_deliveries(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Distinct delivered rows with their copy count and a flag for each row rule."""
+    return _row_rule_flags(distinct_deliveries(rows), codes)
+
+
 def quarantine_listing_rows(rows: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined, clean): one quarantined row per (delivered row, broken rule), and the
+    """(quarantined, clean) as in ``split_flagged``; to store both, keep the flagged rows in between."""
+    return split_flagged(flagged_deliveries(rows, codes))
+
+
+def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quarantined, clean) of ``flagged_deliveries``: one quarantined row per (delivered row, broken rule), and the
     clean rows, once each, that break no rule.
 
     For ``repeated_row`` every copy but one is quarantined; the kept copy is
     judged by the other rules like any row.
     """
-    d = distinct_deliveries(rows)
-    flagged = _row_rule_flags(d, codes)
-    broken = F.filter(
-        F.array(*[F.when(F.col(r), F.lit(r)) for r in ROW_RULES]), lambda x: x.isNotNull()
-    )
-    per_rule = flagged.select(
-        "listing_id",
-        "month_year",
-        "source_file",
-        "loaded_at",
-        F.explode(broken).alias("rule"),
-        F.col("_copies").alias("_n"),
-    )
-    repeated = flagged.where(F.col("_copies") > 1).select(
-        "listing_id",
-        "month_year",
-        "source_file",
-        "loaded_at",
-        F.lit("repeated_row").alias("rule"),
-        (F.col("_copies") - 1).alias("_n"),
-    )
-    quarantined = (
-        per_rule.unionByName(repeated)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-        .drop("_copy", "_n")
-    )
-    clean = flagged.where(~F.greatest(*[F.col(r) for r in ROW_RULES])).select(*d.columns).drop("_copies")
+    times = {r: F.when(F.col(r), F.col("_copies")) for r in ROW_RULES}
+    times["repeated_row"] = F.when(F.col("_copies") > 1, F.col("_copies") - 1)
+    broken = F.flatten(F.array(*[F.array_repeat(F.lit(r), F.coalesce(n, F.lit(0)).cast("int")) for r, n in times.items()]))
+    quarantined = flagged.select("listing_id", "month_year", "source_file", "loaded_at", F.explode(broken).alias("rule"))
+    clean = flagged.where(~F.greatest(*[F.col(r) for r in ROW_RULES])).drop("_copies", *ROW_RULES)
     return quarantined, clean
 
 

@@ -1,5 +1,6 @@
 """Queries shuffle their rows once, and store what they read several times."""
 
+from staylens import queries as q
 from staylens.plans import quality
 from staylens.sources.tables import Inputs
 
@@ -10,3 +11,8 @@ def _shuffles_by_listing(df):
 
 def test_versions_are_counted_in_one_shuffle(spark, small):
     assert _shuffles_by_listing(quality.listing_month_versions(Inputs(spark, small).listing_rows)) == 1
+
+
+def test_all_rules_quarantine_in_one_shuffle(spark, small):
+    quarantined, _ = quality.quarantine_listing_rows(Inputs(spark, small).listing_rows, q.stage_lga_codes(spark, small))
+    assert _shuffles_by_listing(quarantined) == 1
