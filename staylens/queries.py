@@ -291,6 +291,11 @@ def _merged(spark: SparkSession, root: str, extra: tuple = ()) -> DataFrame:
     return history.merge_listing_corrections(Inputs(spark, root).listing_rows, extra)
 
 
+def _merged_once(spark: SparkSession, root: str, extra: tuple = ()) -> DataFrame:
+    """The current listing-months, stored for a query that reads them several times."""
+    return catalog.store(_merged(spark, root, extra), os.path.join(catalog.new_work_dir(spark, "merged"), "listing_months"))
+
+
 def merge_listing_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Upserts the monthly deliveries and then the late ones into a stored listing-month table."""
     rows, table = Inputs(spark, root).listing_rows, os.path.join(catalog.new_work_dir(spark, "merge"), "listing_months")
@@ -456,7 +461,7 @@ def listing_month_versions_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def booking_terms(spark: SparkSession, root: str) -> DataFrame:
-    merged = _merged(spark, root, extra=("host_name",))
+    merged = _merged_once(spark, root, extra=("host_name",))
     return bookings.booking_terms(Inputs(spark, root).bookings, merged, history.host_history(merged))
 
 

@@ -16,3 +16,7 @@ def test_versions_are_counted_in_one_shuffle(spark, small):
 def test_all_rules_quarantine_in_one_shuffle(spark, small):
     quarantined, _ = quality.quarantine_listing_rows(Inputs(spark, small).listing_rows, q.stage_lga_codes(spark, small))
     assert _shuffles_by_listing(quarantined) == 1
+
+
+def test_booking_terms_read_stored_listing_months(spark, small):
+    assert any("/listing_months/" in name for name in q.booking_terms(spark, small).inputFiles())
