@@ -10,6 +10,8 @@ windows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -17,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.sources.catalog import new_work_dir, store
 
 # Attribute levels of the price model, finest first; the last level is the
 # overall median.
@@ -130,7 +133,9 @@ def inactivity_forecast(merged: DataFrame, train_until=None) -> DataFrame:
     at least the training share of listings that went inactive, so the flag
     marks listings at above-usual risk.
     """
-    feats = listing_month_features(merged).where(F.col("has_availability"))
+    # Learning reads the features several times, so they are stored once.
+    path = os.path.join(new_work_dir(merged.sparkSession, "forecast"), "listing_month_features")
+    feats = store(listing_month_features(merged).where(F.col("has_availability")), path)
     latest = merged.agg(F.max("month_year")).first()[0]
     score_month = latest if train_until is None else train_until
     train = feats.where((F.col("month_year") < score_month) & F.col("inactive_next").isNotNull())

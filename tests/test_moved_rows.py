@@ -20,3 +20,7 @@ def test_all_rules_quarantine_in_one_shuffle(spark, small):
 
 def test_booking_terms_read_stored_listing_months(spark, small):
     assert any("/listing_months/" in name for name in q.booking_terms(spark, small).inputFiles())
+
+
+def test_forecast_learns_from_stored_features(spark, small):
+    assert any("/listing_month_features/" in name for name in q.inactivity_forecast(spark, small).inputFiles())
