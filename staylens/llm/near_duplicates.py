@@ -11,7 +11,11 @@ them, the shortest and a random one, rather than all with each other, so a group
 falls together in one pass, however large it is. Where more documents share a sketch, as when thousands
 quote one passage, two of them may be alike and yet unlike both. Each document that found no match
 there is sketched once more without the word runs that it has in common with those two. What is left of it
-is rare, and similar documents still agree in it.
+is rare, and similar documents mostly still agree in it.
+
+Where documents with a common sketch are in several classes even then, all of them are compared across
+these classes. Large groups are cut into blocks and each task takes two of them, so its memory is bounded. Counts
+of common words rule out most pairs before any is aligned.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 SAMPLED = 3
+BLOCK_WORDS = 1 << 20
+FEW_ROWS = 1_000_000
 
 
 def labelled_shingles(
@@ -204,9 +210,15 @@ def _aligned(similarity: float):
     return align
 
 
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    """Stored rows that a join sends to the other side if they are few, so that it isn't shuffled."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def _texts_of(wanted: DataFrame, texts: DataFrame, written: DataFrame) -> DataFrame:
     """(text_id, text) for the ids in ``wanted``; of all rows with a text only its first one is moved."""
-    rows = texts.select("text_id", "row").join(wanted.distinct(), "text_id")
+    rows = _sent_if_few(texts.select("text_id", "row").join(wanted.distinct(), "text_id"))
     return written.join(rows, ["row", "text_id"]).groupBy("row", "text_id").agg(F.min("text").alias("text")).drop("row")
 
 
@@ -235,6 +247,68 @@ def _compared(sketched: DataFrame, texts: DataFrame, written: DataFrame, similar
     return both.mapInArrow(_aligned(similarity), "text_id bigint, other bigint, alike boolean, common array<int>").checkpoint()
 
 
+def _linked_blocks(similarity: float):
+    """Links between classes among the texts of two blocks, or of one, that share a sketch."""
+
+    def link(members: pa.Table) -> pa.Table:
+        members = members.sort_by("text_id")
+        hasher = WordHasher(17, fold_case=True)
+        data, offsets = text_bytes(members["text"])
+        start, end, first = word_spans(data, offsets, PUNCTUATION)
+        words, count = hasher.words(data, start, end), np.diff(first)
+        _, kinds = np.unique(labelled_shingles(words, first, hasher, 1)[0], return_inverse=True)
+        text_id, group, block = (members[name].to_numpy() for name in ("text_id", "group", "block"))
+        # Texts that share an earlier sketch too are compared there.
+        earlier = np.array(members["sketches"].to_pylist())[:, : members["place"][0].as_py()]
+        owner, one_block = group.copy(), members["low"][0] == members["high"][0]
+        found = []
+        for i in range(len(count) - 1):
+            longest = np.maximum(count[i + 1 :], count[i])
+            limit = ((1 - similarity) * longest + 1e-9).astype(np.int64)
+            wanted = (owner[i + 1 :] != owner[i]) & (longest - np.minimum(count[i + 1 :], count[i]) <= limit)
+            if not one_block:
+                wanted &= block[i + 1 :] != block[i]
+            if wanted.any():
+                wanted &= ~(earlier[i + 1 :] == earlier[i]).any(axis=1)
+            if not wanted.any():
+                continue
+            own = np.zeros(len(kinds), bool)
+            own[kinds[first[i] : first[i + 1]]] = True
+            common = np.concatenate([[0], np.cumsum(own[kinds[first[i + 1] :]])])
+            common = np.diff(common[first[i + 1 :] - first[i + 1]])
+            text = words[first[i] : first[i + 1]].tolist()
+            for j in np.flatnonzero(wanted & (longest - common <= limit)) + i + 1:
+                if owner[i] != owner[j] and similar(text, words[first[j] : first[j + 1]].tolist(), similarity):
+                    found.append((i, j))
+                    owner[owner == owner[j]] = owner[i]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"text_id": text_id[a], "other": text_id[b], "group": group[a], "other_group": group[b]})
+
+    return link
+
+
+def _links_between_groups(sketched: DataFrame, groups: DataFrame, texts: DataFrame, written: DataFrame, similarity: float) -> DataFrame:
+    """(text_id, other, group, other_group) for similar texts that share a sketch and aren't in one group yet.
+
+    All texts of such a sketch are compared across their groups. Two groups are linked at least once if any
+    of their texts are similar.
+    """
+    grouped = sketched.join(groups, "text_id").checkpoint()
+    shared = grouped.select("*", F.posexplode("sketches").alias("place", "sketch"))
+    # Two texts with a common sketch have been compared already.
+    crowds = shared.groupBy("sketch").agg(
+        F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"), F.sum("n_words").alias("words")
+    )
+    crowds = _sent_if_few(crowds.where("n > 2 AND a < b").select("sketch", F.ceil((F.col("words") + 1) / BLOCK_WORDS).alias("blocks")))
+    blocks = shared.join(crowds, "sketch").withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks")).checkpoint()
+    held = _texts_of(blocks.select("text_id"), texts, written)
+    cells = blocks.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
+        "sketch", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "place", "text_id", "group", "sketches"
+    )
+    kinds = "text_id bigint, other bigint, group bigint, other_group bigint"
+    return cells.join(held, "text_id").groupBy("sketch", "low", "high").applyInArrow(_linked_blocks(similarity), kinds).distinct().checkpoint()
+
+
 def similar_texts(documents: DataFrame, similarity: float = SIMILARITY, sketches: int = SKETCHES) -> DataFrame:
     """(text_id, group, n_links) for every different text; near duplicates are in one group.
 
@@ -257,9 +331,14 @@ def similar_texts(documents: DataFrame, similarity: float = SIMILARITY, sketches
     alike = compared.union(_compared(rest, texts, written, similarity)).where("alike")
     links = alike.select(F.least("text_id", "other").alias("text_id"), F.greatest("text_id", "other").alias("other")).distinct().checkpoint()
     groups = link_components(links, "text_id", "other").withColumnsRenamed({"node": "text_id", "component": "group"})
+    groups = texts.select("text_id").join(groups, "text_id", "left").select("text_id", F.coalesce("group", "text_id").alias("group")).checkpoint()
+    sketched = texts.select("text_id", "n_words", "sketches").union(rest)
+    between = _links_between_groups(sketched, groups, texts, written, similarity)
+    joined = link_components(between, "group", "other_group").withColumnsRenamed({"node": "group"})
+    links = links.union(between.select("text_id", "other")).distinct()
     counts = links.select(F.explode(F.array("text_id", "other")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_links"))
-    found = texts.select("text_id").join(groups.join(counts, "text_id"), "text_id", "left")
-    return found.select("text_id", F.coalesce("group", "text_id").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    found = groups.join(joined, "group", "left").join(counts, "text_id", "left")
+    return found.select("text_id", F.coalesce("component", "group").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def near_duplicate_classes(

@@ -163,6 +163,19 @@ def test_near_duplicates_against_all_pairs(documents):
     assert all(found[i] == i or found[i] in linked for i in range(900))  # no class without a true pair
 
 
+@pytest.mark.parametrize("block_words", [near_duplicates.BLOCK_WORDS, 5000])
+def test_near_duplicates_that_only_meet_in_crowds(documents, monkeypatch, block_words):
+    """Made-up texts that each lack a third of one passage, so none is like the two that have all of it."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", block_words)
+    random_ = random.Random(16)
+    pieces = [" ".join(f"u{6 * i + j}" for j in range(6)) for i in range(20)]
+    texts = [" ".join(pieces[i] for i in sorted(random_.sample(range(20), 13))) for _ in range(400)]
+    # The hashes of these two are large, so neither is the text that stands for a sketch.
+    texts += [" ".join(["own243", *pieces]), " ".join(["own102", *pieces])]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(texts)).collect()}
+    assert found[400] == found[401] == 400
+
+
 def test_compared_pairs_grow_with_the_texts(documents, monkeypatch):
     compared, counts = near_duplicates._compared, []
     monkeypatch.setattr(near_duplicates, "_compared", lambda *args: counts.append((found := compared(*args)).count()) or found)
