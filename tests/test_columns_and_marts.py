@@ -109,6 +109,12 @@ def test_weighted_fact_equals_the_repeated_fact(spark):
 JANUARY, FEBRUARY = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
 
 
+def test_fact_keys_are_worked_out_once_per_listing(spark):
+    stage, geo = _fact_rows(spark)
+    plan = star.fact_listing(stage, geo)._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Join LeftOuter") < plan.index("xxhash64")
+
+
 def _two_months(spark):
     # Made-up fact rows: one district and one property combination, which grows from two to three active listings.
     rows = [
