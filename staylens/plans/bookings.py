@@ -10,6 +10,7 @@ from staylens.operators.periods import join_period, open_periods
 from staylens.operators.similar_names import closest_names
 
 LONGEST_STAY = 365
+BOOKINGS_PER_PARTITION = 250_000
 
 
 def _usable() -> F.Column:
@@ -17,8 +18,13 @@ def _usable() -> F.Column:
 
 
 def booked_stays(bookings: DataFrame) -> DataFrame:
-    """Bookings that weren't called off, exact repeats once, with a possible number of nights."""
-    return bookings.distinct().where(F.col("cancelled_on").isNull() & _usable())
+    """Bookings that weren't called off, exact repeats once, with a possible number of nights.
+
+    A listing's stays lie in one partition, so steps by listing need no further shuffle. The number of
+    partitions grows with the bookings, so a task's memory doesn't.
+    """
+    partitions = 1 + bookings.count() // BOOKINGS_PER_PARTITION
+    return bookings.where(F.col("cancelled_on").isNull() & _usable()).repartition(partitions, "listing_id").distinct()
 
 
 def unusable_bookings(bookings: DataFrame) -> DataFrame:
@@ -26,9 +32,9 @@ def unusable_bookings(bookings: DataFrame) -> DataFrame:
     return bookings.where(~F.coalesce(_usable(), F.lit(False)))
 
 
-def _nights(stays_: DataFrame, *columns: str) -> DataFrame:
-    last = F.date_add("first_night", (F.col("nights") - 1).cast("int"))
-    return stays_.select("listing_id", *columns, F.posexplode(F.sequence("first_night", last)).alias("at", "night"))
+def _end() -> F.Column:
+    """The day after a stay's last night."""
+    return F.date_add("first_night", F.col("nights").cast("int"))
 
 
 def booking_terms(bookings: DataFrame, merged: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -48,40 +54,59 @@ def booking_terms(bookings: DataFrame, merged: DataFrame, hosts: DataFrame) -> D
 
 
 def double_bookings(bookings: DataFrame) -> DataFrame:
-    """Unbroken runs of nights of a listing that two stays or more cover."""
-    by_night = (
-        _nights(booked_stays(bookings))
-        .groupBy("listing_id", "night")
-        .agg(F.count("*").alias("stays"), F.count_if(F.col("at") == 0).alias("arrivals"))
-        .where("stays > 1")
+    """Unbroken runs of nights of a listing that two stays or more cover.
+
+    The number of stays at once only changes on days when one starts or ends, so nights aren't listed singly.
+    """
+    starts, ends = (F.struct(day.alias("day"), F.lit(n).alias("change")) for day, n in ((F.col("first_night"), 1), (_end(), -1)))
+    by_day = Window.partitionBy("listing_id").orderBy("day")
+    days = (
+        booked_stays(bookings)
+        .select("listing_id", F.inline(F.array(starts, ends)))
+        .groupBy("listing_id", "day")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("arrivals"))
+        .select("listing_id", "day", "arrivals", F.sum("change").over(by_day).alias("stays"), F.lead("day").over(by_day).alias("until"))
     )
-    order = F.row_number().over(Window.partitionBy("listing_id").orderBy("night"))
-    runs = by_night.withColumn("_run", F.date_sub("night", order)).groupBy("listing_id", "_run")
+    begins = (F.col("stays") > 1) & (F.lag("stays", 1, 0).over(by_day) < 2)
+    runs = days.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(by_day))
     # A stay in a run covers its first night or arrives later.
-    staying = F.min_by(F.col("stays") - F.col("arrivals"), "night")
-    return runs.agg(
-        F.min("night").alias("first_night"),
-        F.max("night").alias("last_night"),
+    staying = F.min_by(F.col("stays") - F.col("arrivals"), "day")
+    return runs.where("stays > 1").groupBy("listing_id", "_run").agg(
+        F.min("day").alias("first_night"),
+        F.date_sub(F.max("until"), 1).alias("last_night"),
         (staying + F.sum("arrivals")).alias("stays"),
         F.max("stays").alias("most_at_once"),
     ).drop("_run")
 
 
+def _booked_months(stays_: DataFrame) -> DataFrame:
+    """Per listing and month: nights that a stay covers, each once, and the amounts that fall on them."""
+    before = Window.partitionBy("listing_id").orderBy("first_night").rowsBetween(Window.unboundedPreceding, -1)
+    months = F.sequence(F.trunc("first_night", "month"), F.date_sub("end", 1), F.expr("INTERVAL 1 MONTH"))
+    pieces = (
+        stays_.withColumn("end", _end())
+        .withColumn("new_from", F.greatest("first_night", F.max("end").over(before)))
+        .withColumn("month_year", F.explode(months))
+    )
+
+    def nights_from(day: str) -> F.Column:
+        low, high = F.greatest(day, "month_year"), F.least("end", F.add_months("month_year", 1))
+        return F.greatest(F.date_diff(high, low), F.lit(0))
+
+    return pieces.groupBy("listing_id", "month_year").agg(
+        F.sum(nights_from("new_from")).alias("booked_nights"),
+        F.sum(F.col("amount") / F.col("nights") * nights_from("first_night")).alias("booked_revenue"),
+    )
+
+
 def dm_booked_stays(bookings: DataFrame, merged: DataFrame) -> DataFrame:
     """Booked nights and revenue per district and month, beside the estimate from 30-day availability.
 
     A stay's amount is spread evenly over its nights. A listing counts for the district of its latest
     listing-month so far, or for none.
     """
-    by_listing = (
-        _nights(booked_stays(bookings), "amount", "nights")
-        .groupBy("listing_id", "night")
-        .agg(F.sum(F.col("amount") / F.col("nights")).alias("revenue"))
-        .groupBy("listing_id", F.trunc("night", "month").alias("month_year"))
-        .agg(F.count("*").alias("booked_nights"), F.sum("revenue").alias("booked_revenue"))
-    )
     districts = open_periods(merged.select("listing_id", "month_year", "listing_neighbourhood"), "listing_id", "month_year")
-    booked = join_period(by_listing, districts, "listing_id", "month_year").drop("listing_id")
+    booked = join_period(_booked_months(booked_stays(bookings)), districts, "listing_id", "month_year").drop("listing_id")
     estimated = merged.where("has_availability").select(
         "listing_neighbourhood", "month_year", stays().alias("estimated_nights"), estimated_revenue().alias("estimated_revenue")
     )

@@ -62,6 +62,30 @@ def test_double_bookings_are_runs_of_nights(spark):
     assert len(expected) > 10 and sorted(map(tuple, found.collect())) == expected
 
 
+def test_stays_of_a_listing_lie_in_one_partition(spark, monkeypatch):
+    monkeypatch.setattr(bookings, "BOOKINGS_PER_PARTITION", 50)
+    stays = bookings.booked_stays(booked(spark, [(i % 20, i, 2, float(i), False) for i in range(400)]))
+    places = stays.groupBy("listing_id").agg(F.count_distinct(F.spark_partition_id()).alias("n"))
+    assert {r["n"] for r in places.collect()} == {1}
+    assert stays.rdd.getNumPartitions() == 9
+
+
+def test_booked_nights_count_once_however_stays_overlap(spark):
+    random_ = random.Random(3)
+    rows = [(random_.randrange(5), random_.randrange(300), random_.choice([1, 3, 9, 40, 100]), float(i), False) for i in range(60)]
+    nights, revenue = defaultdict(set), defaultdict(float)
+    for listing, first, n, amount, _ in rows:
+        for night in range(first, first + n):
+            nights[day(night).replace(day=1)].add((listing, night))
+            revenue[day(night).replace(day=1)] += amount / n
+    merged = spark.createDataFrame(
+        [], "listing_id long, month_year date, listing_neighbourhood string, availability_30 long, price double, has_availability boolean"
+    )
+    found = {r["month_year"]: r for r in bookings.dm_booked_stays(booked(spark, rows), merged).collect()}
+    assert {m: r["booked_nights"] for m, r in found.items()} == {m: len(x) for m, x in nights.items()}
+    assert {m: r["booked_revenue"] for m, r in found.items()} == pytest.approx(revenue)
+
+
 def test_booked_revenue_adds_up_over_months_and_districts(spark):
     merged = spark.createDataFrame(
         [(1, day(0), "A", 20, 100.0, True), (1, dt.date(2024, 5, 1), "B", None, 50.0, True), (2, day(0), None, 30, None, True), (3, day(0), "A", 0, 9.0, False)],
