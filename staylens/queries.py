@@ -473,7 +473,7 @@ def dm_booked_stays(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the mart and sets bookings with an impossible number of nights aside."""
     booked = Inputs(spark, root).bookings
     catalog.store(bookings.unusable_bookings(booked), os.path.join(_refresh_root(spark), "staging", "unusable_bookings"))
-    return _published(spark, bookings.dm_booked_stays(booked, _merged(spark, root)), "dm_booked_stays")
+    return _published(spark, bookings.dm_booked_stays(booked, _merged_once(spark, root)), "dm_booked_stays")
 
 
 def suburb_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
